@@ -199,3 +199,21 @@ PROFILES = {"warehouse": WAREHOUSE, "standalone": STANDALONE}
 def build_gold(silver: DataFrame, profile: str = "warehouse") -> dict[str, DataFrame]:
     """The six gold tables of ``profile`` over ``silver``, by stored table name."""
     return {name: fn(silver) for name, fn in PROFILES[profile].items()}
+
+
+def account_daily_activity(silver: DataFrame) -> DataFrame:
+    """Per non-NULL account and UTC day (NULL day kept): count, total, largest amount, counterparties.
+
+    The input to per-account velocity review. Grouping by (account, day)
+    pre-aggregates map-side, so a dominant account does not load one task.
+    """
+    return (
+        silver.where(F.col("account_id").isNotNull())
+        .groupBy("account_id", _day().alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("txn_count"),
+            _total().alias("total_amount"),
+            F.max("amount").alias("max_amount"),
+            F.count_distinct("counterparty_id").alias("counterparties"),
+        )
+    )

@@ -410,3 +410,27 @@ def account_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return store.read("account_risk_scores")
 
 
+
+
+# ---- added reports -------------------------------------------------------------------
+
+
+def silver_before_last_file(spark: SparkSession, root: str) -> DataFrame:
+    """Silver as it stood before the last file (path order), read from the stored history.
+
+    The history table keeps every row version a file applied, so silver as of
+    any file is a filter and a per-key window over it; nothing is rebuilt.
+    """
+    from ledgerlake.operators.silver import silver_as_of
+
+    raw = landed.raw_rows(spark, root)
+    store = _store(spark, "history")
+    store.write("silver_history", silver_history(raw))
+    history = store.read("silver_history")
+    last = history.agg(F.max(SOURCE).alias("f")).first().f
+    return silver_as_of(history, F.col(SOURCE) < F.lit(last))
+
+
+def account_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and UTC day: transactions, total and largest amount, distinct counterparties."""
+    return gold.account_daily_activity(_silver(spark, root))

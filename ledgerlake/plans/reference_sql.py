@@ -396,6 +396,20 @@ SELECT r.msg_id, CASE WHEN r.error_kind IS NULL THEN 'success' ELSE 'error' END
 FROM res r LEFT JOIN met ON met.msg_id = r.msg_id
 """
 
+SILVER_BEFORE_LAST_FILE = f"""
+WITH raw AS ({RAW_ROWS})
+SELECT {TXN} FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_BATCH_ORDER}) AS rn
+  FROM ({VALID_ROWS.replace(f'({RAW_ROWS}) r', '(SELECT * FROM raw WHERE source_file < ' + _LAST_FILE + ') r')}) v) x
+WHERE rn = 1
+"""
+
+ACCOUNT_DAILY_ACTIVITY = _over(SILVER, """
+SELECT account_id, CAST(transaction_timestamp AS DATE) AS day, count(*) AS txn_count, sum(amount) AS total_amount,
+       max(amount) AS max_amount, count(DISTINCT counterparty_id) AS counterparties
+FROM silver WHERE account_id IS NOT NULL GROUP BY 1, 2
+""")
+
 BY_QUERY = {
     "rebuild_silver": SILVER,
     "standalone_silver": STANDALONE_SILVER,
@@ -443,4 +457,6 @@ BY_QUERY = {
     "materialize_layers": MATERIALIZE_LAYERS,
     "message_validation": MESSAGE_VALIDATION,
     "message_driven_ingest": MESSAGE_DRIVEN_INGEST,
+    "silver_before_last_file": SILVER_BEFORE_LAST_FILE,
+    "account_daily_activity": ACCOUNT_DAILY_ACTIVITY,
 }

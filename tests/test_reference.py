@@ -55,6 +55,8 @@ JOBS = {
     "materialize_layers": jobs.materialize_layers,
     "message_validation": jobs.message_validation,
     "message_driven_ingest": jobs.message_driven_ingest,
+    "silver_before_last_file": jobs.silver_before_last_file,
+    "account_daily_activity": jobs.account_daily_activity,
 }
 
 ORDERED = {"gold_daily", "preview_gold_daily", "standalone_daily", "gold_top_counterparties", "gold_by_mcc",
