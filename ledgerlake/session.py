@@ -40,11 +40,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{store_root(spark)}/{job}/{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting one under the store only if unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{store_root(spark)}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir()
