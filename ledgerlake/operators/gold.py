@@ -217,3 +217,72 @@ def account_daily_activity(silver: DataFrame) -> DataFrame:
             F.count_distinct("counterparty_id").alias("counterparties"),
         )
     )
+
+
+def counterparty_concentration(silver: DataFrame) -> DataFrame:
+    """Per non-NULL account: gross volume, its largest counterparty and that counterparty's share.
+
+    Gross volume is the sum of absolute non-NULL amounts to non-NULL, non-empty
+    counterparties. Ties for the largest go to the smallest counterparty id.
+    Both steps are grouped aggregates (no window per account), so an account
+    with very many counterparties is merged map-side.
+    """
+    cp = F.col("counterparty_id")
+    pairs = (
+        silver.where(F.col("account_id").isNotNull() & cp.isNotNull() & (cp != "") & F.col("amount").isNotNull())
+        .groupBy("account_id", "counterparty_id")
+        .agg(F.sum(F.abs(F.col("amount"))).alias("volume"), F.count(F.lit(1)).alias("n"))
+    )
+    # The smallest (-volume, id) is the largest volume, then the smallest id.
+    top = F.min(F.struct((-F.col("volume")).alias("neg"), F.col("counterparty_id").alias("id")))
+    return (
+        pairs.groupBy("account_id")
+        .agg(
+            F.sum("n").alias("txn_count"),
+            F.count(F.lit(1)).alias("counterparties"),
+            F.sum("volume").alias("gross_volume"),
+            top.alias("_top"),
+        )
+        .select(
+            "account_id",
+            "txn_count",
+            "counterparties",
+            "gross_volume",
+            F.col("_top.id").alias("top_counterparty"),
+            _share(-F.col("_top.neg"), F.col("gross_volume")).alias("top_share"),
+        )
+    )
+
+
+def account_velocity_alerts(daily: DataFrame, window_days: int = 7, threshold: float = 3.0) -> DataFrame:
+    """Account-days whose count or total jumps far above the account's own trailing days.
+
+    ``daily`` is ``account_daily_activity``. For each dated account-day the
+    trailing ``window_days`` earlier active days give a mean and standard
+    deviation of the daily count and total; a day is flagged when its value
+    exceeds mean + threshold * stddev with at least three earlier days. The
+    window is per account over its days, so its size is bounded by the
+    calendar, not by the account's transaction count.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("account_id").orderBy("day").rowsBetween(-window_days, -1)
+    d = daily.where(F.col("day").isNotNull())
+    prior_n = F.count(F.lit(1)).over(w)
+    cnt_mean, cnt_sd = F.avg("txn_count").over(w), F.stddev_samp("txn_count").over(w)
+    amt_mean, amt_sd = F.avg("total_amount").over(w), F.stddev_samp("total_amount").over(w)
+    flagged = d.select(
+        "account_id", "day", "txn_count", "total_amount",
+        prior_n.alias("prior_days"),
+        cnt_mean.alias("mean_count"), cnt_sd.alias("sd_count"),
+        amt_mean.alias("mean_amount"), amt_sd.alias("sd_amount"),
+    )
+    count_jump = F.col("txn_count") > F.col("mean_count") + threshold * F.coalesce(F.col("sd_count"), F.lit(0.0))
+    amount_jump = F.col("total_amount") > F.col("mean_amount") + threshold * F.coalesce(F.col("sd_amount"), F.lit(0.0))
+    return (
+        flagged.where((F.col("prior_days") >= 3) & (count_jump | F.coalesce(amount_jump, F.lit(False))))
+        .select(
+            "account_id", "day", "txn_count", "total_amount", "mean_count", "mean_amount",
+            count_jump.alias("count_jump"), F.coalesce(amount_jump, F.lit(False)).alias("amount_jump"),
+        )
+    )

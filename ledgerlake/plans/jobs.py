@@ -434,3 +434,13 @@ def silver_before_last_file(spark: SparkSession, root: str) -> DataFrame:
 def account_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per account and UTC day: transactions, total and largest amount, distinct counterparties."""
     return gold.account_daily_activity(_silver(spark, root))
+
+
+def counterparty_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per account: gross volume, top counterparty and its share of the volume."""
+    return gold.counterparty_concentration(_silver(spark, root))
+
+
+def account_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Account-days whose count or total is far above the account's trailing seven active days."""
+    return gold.account_velocity_alerts(gold.account_daily_activity(_silver(spark, root)))

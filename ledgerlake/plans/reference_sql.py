@@ -410,6 +410,30 @@ SELECT account_id, CAST(transaction_timestamp AS DATE) AS day, count(*) AS txn_c
 FROM silver WHERE account_id IS NOT NULL GROUP BY 1, 2
 """)
 
+COUNTERPARTY_CONCENTRATION = _over(SILVER, """
+SELECT account_id, sum(n) AS txn_count, count(*) AS counterparties, sum(volume) AS gross_volume,
+       arg_min(counterparty_id, (-volume, counterparty_id)) AS top_counterparty,
+       CASE WHEN sum(volume) = 0 THEN NULL ELSE max(volume) / sum(volume) END AS top_share
+FROM (SELECT account_id, counterparty_id, sum(abs(amount)) AS volume, count(*) AS n FROM silver
+      WHERE account_id IS NOT NULL AND counterparty_id IS NOT NULL AND counterparty_id <> '' AND amount IS NOT NULL
+      GROUP BY 1, 2) p
+GROUP BY 1
+""")
+
+ACCOUNT_VELOCITY_ALERTS = _over(SILVER, """
+SELECT account_id, day, txn_count, total_amount, mean_count, mean_amount,
+       txn_count > mean_count + 3 * coalesce(sd_count, 0) AS count_jump,
+       coalesce(total_amount > mean_amount + 3 * coalesce(sd_amount, 0), false) AS amount_jump
+FROM (
+  SELECT *, count(*) OVER w AS prior_days, avg(txn_count) OVER w AS mean_count, stddev_samp(txn_count) OVER w AS sd_count,
+         avg(total_amount) OVER w AS mean_amount, stddev_samp(total_amount) OVER w AS sd_amount
+  FROM (SELECT account_id, CAST(transaction_timestamp AS DATE) AS day, count(*) AS txn_count, sum(amount) AS total_amount
+        FROM silver WHERE account_id IS NOT NULL AND transaction_timestamp IS NOT NULL GROUP BY 1, 2) d
+  WINDOW w AS (PARTITION BY account_id ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)) x
+WHERE prior_days >= 3 AND (txn_count > mean_count + 3 * coalesce(sd_count, 0)
+                           OR coalesce(total_amount > mean_amount + 3 * coalesce(sd_amount, 0), false))
+""")
+
 BY_QUERY = {
     "rebuild_silver": SILVER,
     "standalone_silver": STANDALONE_SILVER,
@@ -459,4 +483,6 @@ BY_QUERY = {
     "message_driven_ingest": MESSAGE_DRIVEN_INGEST,
     "silver_before_last_file": SILVER_BEFORE_LAST_FILE,
     "account_daily_activity": ACCOUNT_DAILY_ACTIVITY,
+    "counterparty_concentration": COUNTERPARTY_CONCENTRATION,
+    "account_velocity_alerts": ACCOUNT_VELOCITY_ALERTS,
 }

@@ -57,6 +57,8 @@ JOBS = {
     "message_driven_ingest": jobs.message_driven_ingest,
     "silver_before_last_file": jobs.silver_before_last_file,
     "account_daily_activity": jobs.account_daily_activity,
+    "counterparty_concentration": jobs.counterparty_concentration,
+    "account_velocity_alerts": jobs.account_velocity_alerts,
 }
 
 ORDERED = {"gold_daily", "preview_gold_daily", "standalone_daily", "gold_top_counterparties", "gold_by_mcc",
