@@ -125,3 +125,84 @@ class LayerStore:
                 raise FileNotFoundError(folder)
             return self.spark.createDataFrame([], schema)
         return reader.option("recursiveFileLookup", "true").parquet(folder)
+
+
+class MergeOnReadLayer:
+    """A keyed layer stored as a base version plus small per-batch deltas, resolved on read.
+
+    A batch commits only the rows it changed, as delta version ``v`` with a
+    ``_version`` column, so a commit costs the size of the batch, not of the
+    layer. Reading takes the base (version ``b``) and every committed delta
+    above ``b`` and keeps each key's row with the highest version; the
+    per-key limit runs before the shuffle, so this is one exchange of the
+    delta-sized part plus the base scan. ``compact`` folds the deltas into a
+    new base, which bounds how many deltas a reader resolves.
+    """
+
+    VERSION_COL = "_version"
+
+    def __init__(self, store: LayerStore, name: str, key: str, schema):
+        self.store = store
+        self.name = name
+        self.delta = f"{name}_delta"
+        self.key = key
+        self.schema = schema
+
+    def base_version(self) -> int:
+        return self.store.current_version(self.name) or 0
+
+    def live_deltas(self) -> list[int]:
+        base = self.base_version()
+        return [v for v in self.store._version_numbers(self.delta, committed_only=True) if v > base]
+
+    def is_committed(self, version: int) -> bool:
+        return version <= self.base_version() or self.store.is_committed(self.delta, version)
+
+    def _versioned(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        spark = self.store.spark
+        cols = [f.name for f in self.schema.fields]
+        base_v = self.base_version()
+        if base_v:
+            rows = self.store.read(self.name).select(*cols, F.lit(base_v).cast("long").alias(self.VERSION_COL))
+        else:
+            rows = spark.createDataFrame([], self.schema).withColumn(self.VERSION_COL, F.lit(0).cast("long"))
+        live = [self.store.version_path(self.delta, v) for v in self.live_deltas()]
+        if live:
+            rows = rows.unionByName(spark.read.parquet(*live).select(*cols, self.VERSION_COL))
+        return rows
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current layer: each key's row from the highest version holding it.
+
+        With ``keys`` (a one-column DataFrame of keys, broadcast when small),
+        only those keys are resolved; the semi join runs before the shuffle,
+        so the base is scanned but not moved.
+        """
+        from pyspark.sql import Window
+        from pyspark.sql import functions as F
+
+        rows = self._versioned()
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        if not self.live_deltas():
+            return rows.drop(self.VERSION_COL)
+        w = Window.partitionBy(self.key).orderBy(F.col(self.VERSION_COL).desc())
+        return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", self.VERSION_COL)
+
+    def commit(self, changed: DataFrame, version: int) -> None:
+        """Commit the changed rows of one batch as delta ``version``."""
+        from pyspark.sql import functions as F
+
+        cols = [f.name for f in self.schema.fields]
+        self.store.write(self.delta, changed.select(*cols, F.lit(version).cast("long").alias(self.VERSION_COL)),
+                         version=version)
+
+    def compact(self) -> int:
+        """Fold all live deltas into a new base; return the base version."""
+        live = self.live_deltas()
+        if not live:
+            return self.base_version()
+        self.store.write(self.name, self.read(), version=live[-1])
+        return live[-1]

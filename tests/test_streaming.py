@@ -109,3 +109,28 @@ def test_unreadable_file_is_logged_and_skipped(spark, scratch):
     assert log["part_0009.parquet"].status == "error" and log["part_0009.parquet"].rows_loaded is None
     assert log["part_0001.parquet"].status == "success"
     assert read_silver(spark, store).count() == 3
+
+
+def test_merge_on_read_layer_resolves_and_compacts(spark, scratch):
+    from ledgerlake.plans.tables import LayerStore, MergeOnReadLayer
+
+    schema = "k string, v long"
+    layer = MergeOnReadLayer(LayerStore(spark, f"{scratch}/store"), "t", "k",
+                             spark.createDataFrame([], schema).schema)
+    layer.commit(spark.createDataFrame([("a", 1), ("b", 1)], schema), 1)
+    layer.commit(spark.createDataFrame([("b", 2), ("c", 2)], schema), 2)
+    assert sorted(map(tuple, layer.read().collect())) == [("a", 1), ("b", 2), ("c", 2)]
+    keys = spark.createDataFrame([("b",)], "k string")
+    assert [tuple(r) for r in layer.read(keys).collect()] == [("b", 2)]
+    assert layer.compact() == 2 and layer.live_deltas() == []
+    layer.commit(spark.createDataFrame([("a", 3)], schema), 3)
+    assert sorted(map(tuple, layer.read().collect())) == [("a", 3), ("b", 2), ("c", 2)]
+    assert layer.is_committed(1) and layer.is_committed(3) and not layer.is_committed(4)
+
+
+def test_stream_with_compaction_after_every_batch(spark, scratch):
+    tree, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    names = list(FILES)
+    _lay(spark, tree, names)
+    _run(spark, tree, store, ckpt, process_existing=True, compact_every=1)
+    assert _sorted(read_silver(spark, store)) == _sorted(_expected(spark, names))
