@@ -10,12 +10,15 @@ STORE_CONF = "ledgerlake.store.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC so calendar days are UTC days, and keep AQE on.
+    """Pin the session to UTC so calendar days are UTC days, keep AQE on, read nanosecond times.
 
     Every job calls this, including on sessions handed in by a caller, because
     ``to_date`` of an instant follows the session time zone.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Nanosecond Parquet timestamps (common in pandas output) read as epoch
+    # nanoseconds instead of failing the scan; conform turns them into instants.
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark

@@ -91,3 +91,13 @@ def test_key_rules(spark):
     assert [(r.k, r.ok, r.why) for r in rows] == [
         (None, False, "null_key"), ("", False, "empty_key"), (" ", True, None), ("TX1 ", True, None), ("TX1", True, None),
     ]
+
+
+def test_epoch_numbers_by_magnitude(spark):
+    from ledgerlake.functions.timestamps import epoch_number_to_timestamp
+
+    want = dt.datetime(2024, 1, 1, 10, 0, 0)
+    values = [1704103200, 1704103200000, 1704103200000000, 1704103200000000999, None]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = [r.t for r in df.select(epoch_number_to_timestamp("v").alias("t")).collect()]
+    assert got == [want, want, want, want, None]
