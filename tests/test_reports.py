@@ -56,3 +56,14 @@ def test_warehouse_run_without_input_keeps_silver(spark, data_dir, scratch):
     assert out.count() == 0 and store.current_version("silver") == version
     again = warehouse.run(spark, raw, store).collect()
     assert sorted(first) == sorted(again)
+
+
+def test_statistics_count_is_null_until_computed(spark):
+    from ledgerlake.plans.catalog import save_with_stats, stats_row_count
+
+    df = spark.createDataFrame([(1,), (2,), (3,)], "x int")
+    name = save_with_stats(spark, df, "stats_probe")
+    assert stats_row_count(spark, name) == 3
+    spark.sql("CREATE TABLE stats_probe_plain (x int) USING parquet")
+    spark.sql("INSERT INTO stats_probe_plain VALUES (1)")
+    assert stats_row_count(spark, "stats_probe_plain") is None
