@@ -148,10 +148,12 @@ def standalone_daily(silver: DataFrame) -> DataFrame:
 
 
 def standalone_by_channel(silver: DataFrame) -> DataFrame:
+    """Per byte-exact channel (NULL a group): count, total, average; busiest first (as the warehouse table)."""
     return gold_by_channel(silver)
 
 
 def standalone_by_type(silver: DataFrame) -> DataFrame:
+    """Per byte-exact transaction type (NULL a group): count, total, average; most frequent first."""
     return _by(silver, "txn_type").orderBy(F.col("txn_count").desc(), F.col("txn_type").asc_nulls_last())
 
 
