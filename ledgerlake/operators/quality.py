@@ -70,23 +70,38 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check] = DECLAR
     """Evaluate ``checks`` into (table_name, column_name, check_name, failures, passed), in order.
 
     For 'unique', failures is the number of distinct non-NULL values occurring
-    more than once; for 'not_null', the number of NULL rows.
+    more than once (one grouped count per check); for 'not_null', the number
+    of NULL rows. All not-null checks of a table share one pass over it.
     """
     parts = []
+    not_null: dict[str, list[tuple[int, str]]] = {}
     for order, chk in enumerate(checks):
-        df = tables[chk.table]
         if chk.check == "unique":
-            failures = duplicated_values(df, chk.column, "_n").agg(F.count(F.lit(1)).alias("failures"))
+            failures = duplicated_values(tables[chk.table], chk.column, "_n").agg(F.count(F.lit(1)).alias("failures"))
+            parts.append(
+                failures.select(
+                    F.lit(order).alias("_order"),
+                    F.lit(chk.table).alias("table_name"),
+                    F.lit(chk.column).alias("column_name"),
+                    F.lit(chk.check).alias("check_name"),
+                    F.col("failures").cast("long").alias("failures"),
+                )
+            )
         elif chk.check == "not_null":
-            failures = df.agg(F.count_if(F.col(chk.column).isNull()).alias("failures"))
+            not_null.setdefault(chk.table, []).append((order, chk.column))
         else:
             raise ValueError(f"unknown check {chk.check!r}")
+    for table, cols in not_null.items():
+        counts = tables[table].agg(
+            *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, (_, c) in enumerate(cols)]
+        )
+        stack = ", ".join(f"{o}, '{c}', _n{i}" for i, (o, c) in enumerate(cols))
         parts.append(
-            failures.select(
-                F.lit(order).alias("_order"),
-                F.lit(chk.table).alias("table_name"),
-                F.lit(chk.column).alias("column_name"),
-                F.lit(chk.check).alias("check_name"),
+            counts.selectExpr(f"stack({len(cols)}, {stack}) as (_order, column_name, failures)").select(
+                F.col("_order").cast("int").alias("_order"),
+                F.lit(table).alias("table_name"),
+                "column_name",
+                F.lit("not_null").alias("check_name"),
                 F.col("failures").cast("long").alias("failures"),
             )
         )

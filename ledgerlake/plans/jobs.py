@@ -275,17 +275,18 @@ def check_not_null_raw(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_profile(landed.landing_rows(spark, root))
 
 
-def _quality(silver: DataFrame) -> DataFrame:
-    tables = {"silver": silver}
-    tables.update(gold.build_gold(silver, "warehouse"))
-    return quality.run_checks(tables)
-
-
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The 17 declared uniqueness and not-null checks on silver and warehouse gold."""
+    """The 17 declared uniqueness and not-null checks on silver and warehouse gold.
+
+    Silver and the six gold tables are stored first, so each check reads a
+    stored table instead of recomputing gold from silver.
+    """
     store = _store(spark, "quality")
     store.write("silver", _silver(spark, root))
-    return _quality(store.read("silver"))
+    warehouse_job.refresh_gold(store)
+    tables = {"silver": store.read("silver")}
+    tables.update({name: store.read("gold", name) for name in GOLD_TABLES})
+    return quality.run_checks(tables)
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
