@@ -35,10 +35,13 @@ def run(spark: SparkSession, bronze: DataFrame, store: LayerStore, show_samples:
     store.write_group("gold", gold)
     if show_samples:
         for name in GOLD_TABLES:
+            print(f"--- {name}: first rows")
             for row in preview(gold[name]).collect():
-                log.info("%s sample: %s", name, row.asDict())
+                print(row.asDict())
     tables = {"bronze": bronze, "silver": silver}
     tables.update({name: store.read("gold", name) for name in GOLD_TABLES})
     counts = row_counts(spark, tables)
-    log.info("standalone run finished in %.2f s", time.monotonic() - start)
+    elapsed = time.monotonic() - start
+    log.info("standalone run finished in %.2f s", elapsed)
+    print(f"standalone run finished in {elapsed:.2f} s")
     return counts
