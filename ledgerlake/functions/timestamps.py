@@ -22,17 +22,22 @@ def parse_timestamp_text(text: Column | str) -> Column:
     Text without a zone is UTC; an offset is applied. Impossible dates and
     times (31 February, hour 25) give NULL because the strict parser rejects
     them. The current date is never used, so a bare time or number is NULL.
+    The pattern is matched once and rewritten once into
+    'date|hh:mm:ss|fraction|zone'; the rest is plain string slicing.
     """
     c = F.col(text) if isinstance(text, str) else text
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_TEXT_PATTERN, i)
-
-    has_time = part(5) != ""
-    clock = F.when(has_time, F.concat_ws(":", part(5), part(6), part(7))).otherwise(F.lit("00:00:00"))
-    fraction = F.rpad(part(8), 6, "0")
-    zone = F.when(part(9).isin("", "Z"), F.lit("+00:00")).otherwise(part(9))
+    parts = F.regexp_replace(c, TIMESTAMP_TEXT_PATTERN, "$1-$3-$4|$5:$6:$7|$8|$9")
+    date = F.substring_index(parts, "|", 1)
+    clock = F.substring_index(F.substring_index(parts, "|", 2), "|", -1)
+    fraction = F.substring_index(F.substring_index(parts, "|", 3), "|", -1)
+    zone = F.substring_index(parts, "|", -1)
     canonical = F.concat(
-        part(1), F.lit("-"), part(3), F.lit("-"), part(4), F.lit(" "), clock, F.lit("."), fraction, zone
+        date,
+        F.lit(" "),
+        F.when(clock == "::", F.lit("00:00:00")).otherwise(clock),
+        F.lit("."),
+        F.rpad(fraction, 6, "0"),
+        F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone),
     )
     return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
 
