@@ -28,14 +28,24 @@ _COMMON = {
 }
 
 
-def write_delimited(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).options(**_COMMON).option("quoteAll", "false").csv(path)
+def write_delimited(df: DataFrame, path: str, mode: str = "overwrite", sep: str = "\t",
+                    header: bool = False) -> None:
+    """Write ``df`` as delimited text; tab-separated without a header by default, CSV with ``sep=','``."""
+    (
+        df.write.mode(mode).options(**_COMMON)
+        .option("sep", sep).option("header", str(header).lower()).option("quoteAll", "false")
+        .csv(path)
+    )
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",
+                   header: bool = False) -> DataFrame:
+    """Read delimited text into ``schema``, failing on a malformed line."""
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
+        .option("sep", sep)
+        .option("header", str(header).lower())
         .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")

@@ -22,3 +22,10 @@ def test_roundtrip_is_exact_except_null_marker(spark, scratch):
         assert back[k] == want[k], k
     # A string equal to the NULL marker itself is the one permitted loss.
     assert back["t4"][4] is None and back["t4"][:4] == want["t4"][:4] and back["t4"][5:] == want["t4"][5:]
+
+
+def test_csv_with_header_roundtrip(spark, scratch):
+    df = spark.createDataFrame(ROWS[:3], TXN_SCHEMA)
+    write_delimited(df, f"{scratch}/csv", sep=",", header=True)
+    back = read_delimited(spark, f"{scratch}/csv", TXN_SCHEMA, sep=",", header=True)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(ROWS[:3], key=str)
