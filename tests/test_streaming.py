@@ -134,3 +134,43 @@ def test_stream_with_compaction_after_every_batch(spark, scratch):
     _lay(spark, tree, names)
     _run(spark, tree, store, ckpt, process_existing=True, compact_every=1)
     assert _sorted(read_silver(spark, store)) == _sorted(_expected(spark, names))
+
+
+def test_message_stream_ingests_in_queue_order(spark, scratch):
+    from ledgerlake.streaming.messages import read_message_log, start_message_ingest
+
+    tree, queue, store, ckpt = f"{scratch}/landing", f"{scratch}/queue", f"{scratch}/store", f"{scratch}/ckpt"
+    _lay(spark, tree, ["a/part_0001.parquet", "b/part_0002.parquet"])
+    with open(f"{tree}/bad.parquet", "wb") as fh:
+        fh.write(b"truncated")  # made-up corrupt file for the test
+    f1, f2 = f"{tree}/a/part_0001.parquet", f"{tree}/b/part_0002.parquet"
+    # Made-up queue messages for the test.
+    batches = [
+        [(1, f'{{"type":"file","path":"{f1}"}}'), (2, f'{{"path":"{f2}","type":"file"}}'),
+         (3, f'{{"type":"file","path":"{tree}/nope.parquet"}}')],
+        [(4, "{oops"), (5, f'{{"type":"file","path":"{f1}"}}'), (6, f'{{"type":"file","path":"{tree}/bad.parquet"}}'),
+         (7, '{"type":"ping"}')],
+    ]
+    for n, msgs in enumerate(batches):
+        rows = [(i, dt.datetime(2025, 1, 1, 0, 0, i), b) for i, b in msgs]
+        target = f"{queue}/m{n}.parquet"
+        spark.createDataFrame(rows, "msg_id long, enqueued_at timestamp, body string").coalesce(1) \
+            .write.parquet(target)
+        for name in os.listdir(target):
+            os.utime(os.path.join(target, name), (1_700_000_000 + n, 1_700_000_000 + n))
+    q = start_message_ingest(spark, queue, store, ckpt)
+    q.awaitTermination()
+    assert q.exception() is None
+    log = {r.msg_id: (r.status, r.error_kind, r.rows_loaded, r.rows_upserted)
+           for r in read_message_log(spark, store).collect()}
+    assert log == {
+        1: ("success", None, 3, 3),
+        2: ("success", None, 4, 2),
+        3: ("error", "missing_file", None, None),
+        4: ("error", "bad_json", None, None),
+        5: ("success", None, 3, 1),
+        6: ("error", "unreadable_file", None, None),
+        7: ("error", "unknown_type", None, None),
+    }
+    keys = sorted(r.transaction_id for r in read_silver(spark, store).collect())
+    assert keys == ["k1", "k2", "k3", "k4"]
