@@ -445,3 +445,10 @@ def counterparty_concentration(spark: SparkSession, root: str) -> DataFrame:
 def account_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Account-days whose count or total is far above the account's trailing seven active days."""
     return gold.account_velocity_alerts(gold.account_daily_activity(_silver(spark, root)))
+
+
+def fraud_label_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per labelling source and month: label count, positive rate and agreement with the resolved label."""
+    from ledgerlake.operators.risk import label_drift
+
+    return label_drift(landed.account_flags(spark, root))

@@ -434,6 +434,17 @@ WHERE prior_days >= 3 AND (txn_count > mean_count + 3 * coalesce(sd_count, 0)
                            OR coalesce(total_amount > mean_amount + 3 * coalesce(sd_amount, 0), false))
 """)
 
+FRAUD_LABEL_DRIFT = """
+WITH d AS (SELECT DISTINCT account_id, fraud_flag, flag_source, labelled_at FROM account_flags),
+latest AS (SELECT account_id, max(labelled_at) AS t FROM account_flags GROUP BY 1),
+resolved AS (SELECT f.account_id, max(f.fraud_flag) AS label FROM account_flags f
+             JOIN latest l ON f.account_id = l.account_id AND f.labelled_at = l.t GROUP BY 1)
+SELECT flag_source, CAST(date_trunc('month', CAST(labelled_at AS DATE)) AS DATE) AS month, count(*) AS labels,
+       sum(fraud_flag) AS positives, avg(fraud_flag) AS positive_rate,
+       avg(CASE WHEN fraud_flag = label THEN 1.0 ELSE 0.0 END) AS agreement_rate
+FROM d JOIN resolved USING (account_id) GROUP BY 1, 2
+"""
+
 BY_QUERY = {
     "rebuild_silver": SILVER,
     "standalone_silver": STANDALONE_SILVER,
@@ -485,4 +496,5 @@ BY_QUERY = {
     "account_daily_activity": ACCOUNT_DAILY_ACTIVITY,
     "counterparty_concentration": COUNTERPARTY_CONCENTRATION,
     "account_velocity_alerts": ACCOUNT_VELOCITY_ALERTS,
+    "fraud_label_drift": FRAUD_LABEL_DRIFT,
 }

@@ -59,6 +59,7 @@ JOBS = {
     "account_daily_activity": jobs.account_daily_activity,
     "counterparty_concentration": jobs.counterparty_concentration,
     "account_velocity_alerts": jobs.account_velocity_alerts,
+    "fraud_label_drift": jobs.fraud_label_drift,
 }
 
 ORDERED = {"gold_daily", "preview_gold_daily", "standalone_daily", "gold_top_counterparties", "gold_by_mcc",
