@@ -290,14 +290,17 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Exact row counts of bronze (all raw rows), silver and the six warehouse gold tables."""
+    """Exact row counts of bronze (all raw rows), silver and the six warehouse gold tables.
+
+    Silver and gold are stored and counted while they are written; bronze is counted by a scan.
+    """
     raw = landed.raw_rows(spark, root)
     store = _store(spark, "counts")
     store.write("silver", rebuild_silver(raw))
-    silver = store.read("silver")
-    tables = {"bronze": raw, "silver": silver}
-    tables.update(gold.build_gold(silver, "warehouse"))
-    return quality.row_counts(spark, tables)
+    warehouse_job.refresh_gold(store)
+    counted = [("bronze", raw.count()), ("silver", store.written_rows["silver"])]
+    counted += [(name, store.written_rows[f"gold/{name}"]) for name in GOLD_TABLES]
+    return spark.createDataFrame(counted, "table_name string, row_count bigint")
 
 
 def table_stats_row_count(spark: SparkSession, root: str) -> DataFrame:

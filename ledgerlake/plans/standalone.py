@@ -8,7 +8,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.gold import build_gold
-from ledgerlake.operators.quality import preview, row_counts
+from ledgerlake.operators.quality import preview
 from ledgerlake.operators.silver import standalone_silver
 from ledgerlake.plans.tables import LayerStore
 from ledgerlake.schema import GOLD_TABLES
@@ -24,7 +24,8 @@ def run(spark: SparkSession, bronze: DataFrame, store: LayerStore, show_samples:
     """Build and store standalone silver and gold; return (table_name, row_count) for all eight.
 
     Bronze is every raw row, duplicates kept. Fails when there is no input.
-    Prints the first five rows of each gold table in its own order.
+    Prints the first five rows of each gold table in its own order. Stored
+    tables are counted while they are written; bronze is counted by a scan.
     """
     start = time.monotonic()
     if bronze.isEmpty():
@@ -38,9 +39,9 @@ def run(spark: SparkSession, bronze: DataFrame, store: LayerStore, show_samples:
             print(f"--- {name}: first rows")
             for row in preview(gold[name]).collect():
                 print(row.asDict())
-    tables = {"bronze": bronze, "silver": silver}
-    tables.update({name: store.read("gold", name) for name in GOLD_TABLES})
-    counts = row_counts(spark, tables)
+    counted = [("bronze", bronze.count()), ("silver", store.written_rows["silver"])]
+    counted += [(name, store.written_rows[f"gold/{name}"]) for name in GOLD_TABLES]
+    counts = spark.createDataFrame(counted, "table_name string, row_count bigint")
     elapsed = time.monotonic() - start
     log.info("standalone run finished in %.2f s", elapsed)
     print(f"standalone run finished in {elapsed:.2f} s")

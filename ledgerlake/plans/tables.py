@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED"
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -26,6 +27,14 @@ class LayerStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # Rows written by this store object, per table ("name" or "name/member"),
+        # observed during the write itself so no extra pass is needed.
+        self.written_rows: dict[str, int] = {}
+
+    def _write_observed(self, df: DataFrame, path: str, label: str) -> None:
+        obs = Observation(f"rows_{abs(hash((path, label)))}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        self.written_rows[label] = int(obs.get["rows"])
 
     # ---- file-system helpers ----------------------------------------------
 
@@ -96,7 +105,7 @@ class LayerStore:
             return None
         v = self._next_version(name) if version is None else version
         path = self.version_path(name, v)
-        df.write.mode("overwrite").parquet(path)
+        self._write_observed(df, path, name)
         self._touch(f"{path}/{MARKER}")
         return path
 
@@ -105,7 +114,7 @@ class LayerStore:
         v = self._next_version(name) if version is None else version
         path = self.version_path(name, v)
         for member, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{path}/{member}")
+            self._write_observed(df, f"{path}/{member}", f"{name}/{member}")
         self._touch(f"{path}/{MARKER}")
         return path
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.gold import build_gold
-from ledgerlake.operators.quality import row_counts
 from ledgerlake.operators.silver import rebuild_silver
 from ledgerlake.plans.tables import LayerStore
 from ledgerlake.schema import GOLD_TABLES
@@ -56,18 +55,21 @@ def run(
 
     ``layers`` runs one layer alone, e.g. ``("gold",)`` rebuilds gold from
     existing silver. With no input rows the job warns, leaves silver as it is
-    and stores nothing.
+    and stores nothing. Row counts are observed while the tables are written,
+    so reporting them reads nothing again.
     """
-    counted: dict[str, DataFrame] = {}
+    stored: list[str] = []
     if "silver" in layers:
         report_unreadable(listing)
         if raw.isEmpty():
             log.warning("no input files: silver left unchanged, nothing stored")
             return spark.createDataFrame([], "table_name string, row_count bigint")
-        counted["silver"] = build_silver_layer(store, raw)
+        store.write("silver", rebuild_silver(raw), mode="replace")
+        stored.append("silver")
     if "gold" in layers:
-        counted.update(refresh_gold(store))
-    counts = row_counts(spark, counted)
-    for r in counts.collect():
-        log.info("%s: %d rows", r.table_name, r.row_count)
-    return counts
+        refresh_gold(store)
+        stored += [f"gold/{name}" for name in GOLD_TABLES]
+    counts = [(label.removeprefix("gold/"), store.written_rows[label]) for label in stored]
+    for name, n in counts:
+        log.info("%s: %d rows", name, n)
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
