@@ -186,6 +186,23 @@ def standalone_channel_share(silver: DataFrame) -> DataFrame:
     )
 
 
+# Defined order of each standalone table: (column, descending?) pairs, NULLs
+# last; applied when a table is built and when a stored table is previewed.
+STANDALONE_ORDER = {
+    "gold_daily": [("txn_date", False)],
+    "gold_by_channel": [("txn_count", True), ("channel", False)],
+    "gold_by_type": [("txn_count", True), ("txn_type", False)],
+    "gold_top_counterparties": [("txn_count", True), ("counterparty_id", False)],
+    "gold_by_mcc": [("txn_count", True), ("mcc_code", False)],
+    "gold_channel_share": [("channel_total", True), ("channel", False)],
+}
+
+
+def in_order(df: DataFrame, order: list[tuple[str, bool]]) -> DataFrame:
+    """``df`` sorted by (column, descending) pairs, NULLs last."""
+    return df.orderBy(*[F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order])
+
+
 STANDALONE = {
     "gold_daily": standalone_daily,
     "gold_by_channel": standalone_by_channel,

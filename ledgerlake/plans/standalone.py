@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.gold import build_gold
+from ledgerlake.operators.gold import STANDALONE_ORDER, build_gold, in_order
 from ledgerlake.operators.quality import preview
 from ledgerlake.operators.silver import standalone_silver
 from ledgerlake.plans.tables import LayerStore
@@ -37,7 +37,8 @@ def run(spark: SparkSession, bronze: DataFrame, store: LayerStore, show_samples:
     if show_samples:
         for name in GOLD_TABLES:
             print(f"--- {name}: first rows")
-            for row in preview(gold[name]).collect():
+            stored = in_order(store.read("gold", name), STANDALONE_ORDER[name])
+            for row in preview(stored).collect():
                 print(row.asDict())
     counted = [("bronze", bronze.count()), ("silver", store.written_rows["silver"])]
     counted += [(name, store.written_rows[f"gold/{name}"]) for name in GOLD_TABLES]

@@ -162,3 +162,12 @@ def test_nan_amount_counts_as_null(spark):
     )
     r = gold.gold_daily(rebuild_silver(raw)).first()
     assert (r.txn_count, r.total_amount, r.avg_amount, r.min_amount) == (2, 4.0, 4.0, 4.0)
+
+
+def test_standalone_orders_match_builders(raw):
+    from ledgerlake.operators.gold import STANDALONE, STANDALONE_ORDER, in_order
+
+    s = standalone_silver(raw)
+    for name, build in STANDALONE.items():
+        built = build(s)
+        assert rows(in_order(built, STANDALONE_ORDER[name])) == rows(built), name
