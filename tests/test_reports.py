@@ -67,3 +67,14 @@ def test_statistics_count_is_null_until_computed(spark):
     spark.sql("CREATE TABLE stats_probe_plain (x int) USING parquet")
     spark.sql("INSERT INTO stats_probe_plain VALUES (1)")
     assert stats_row_count(spark, "stats_probe_plain") is None
+
+
+def test_standalone_run_fails_without_input(spark, data_dir, scratch):
+    from ledgerlake.plans import standalone
+    from ledgerlake.plans.tables import LayerStore
+
+    store = LayerStore(spark, f"{scratch}/store")
+    empty = landed.raw_rows(spark, f"{data_dir}/sf0.001").limit(0)
+    with pytest.raises(standalone.NoInputFiles):
+        standalone.run(spark, empty, store)
+    assert not store.exists("silver")
