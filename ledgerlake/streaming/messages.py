@@ -21,7 +21,7 @@ from ledgerlake.operators.ingest import message_results
 from ledgerlake.plans.tables import LayerStore
 from ledgerlake.schema import SOURCE, TXN_SCHEMA
 from ledgerlake.session import prepare
-from ledgerlake.sources.files import footer_schema, scan_files
+from ledgerlake.sources.files import footer_keys, scan_files
 from ledgerlake.streaming.ingest import ARRIVAL, COMPACT_EVERY, merge_ranked, silver_layer
 
 log = logging.getLogger("ledgerlake.messages")
@@ -52,10 +52,9 @@ class MessageIngest:
 
     def _listing(self, paths: list[str]) -> DataFrame:
         """(path, footer_rows) for the named paths that exist; footer_rows NULL when unreadable."""
-        rows = []
-        for p in paths:
-            if self._exists(p):
-                rows.append((p, None if footer_schema(self.spark, p) is None else 1))
+        present = [p for p in paths if self._exists(p)]
+        keys = footer_keys(self.spark, present)
+        rows = [(p, None if keys.get(p) is None else 1) for p in present]
         return self.spark.createDataFrame(rows, "path string, footer_rows long")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
