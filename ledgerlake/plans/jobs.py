@@ -292,7 +292,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Exact row counts of bronze (all raw rows), silver and the six warehouse gold tables.
 
-    Silver and gold are stored and counted while they are written; bronze is counted by a scan.
+    Silver and gold are stored and counted from their file footers; bronze is counted by a scan.
     """
     raw = landed.raw_rows(spark, root)
     store = _store(spark, "counts")

@@ -25,7 +25,7 @@ def run(spark: SparkSession, bronze: DataFrame, store: LayerStore, show_samples:
 
     Bronze is every raw row, duplicates kept. Fails when there is no input.
     Prints the first five rows of each gold table in its own order. Stored
-    tables are counted while they are written; bronze is counted by a scan.
+    tables are counted from their file footers; bronze is counted by a scan.
     """
     start = time.monotonic()
     if bronze.isEmpty():

@@ -13,8 +13,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -27,14 +26,13 @@ class LayerStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        # Rows written by this store object, per table ("name" or "name/member"),
-        # observed during the write itself so no extra pass is needed.
+        # Rows written by this store object, per table ("name" or "name/member").
         self.written_rows: dict[str, int] = {}
 
-    def _write_observed(self, df: DataFrame, path: str, label: str) -> None:
-        obs = Observation(f"rows_{abs(hash((path, label)))}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        self.written_rows[label] = int(obs.get["rows"])
+    def _write_counted(self, df: DataFrame, path: str, label: str) -> None:
+        df.write.mode("overwrite").parquet(path)
+        # Counting stored Parquet reads the row counts in the file footers, not the data.
+        self.written_rows[label] = self.spark.read.parquet(path).count()
 
     # ---- file-system helpers ----------------------------------------------
 
@@ -105,7 +103,7 @@ class LayerStore:
             return None
         v = self._next_version(name) if version is None else version
         path = self.version_path(name, v)
-        self._write_observed(df, path, name)
+        self._write_counted(df, path, name)
         self._touch(f"{path}/{MARKER}")
         return path
 
@@ -114,7 +112,7 @@ class LayerStore:
         v = self._next_version(name) if version is None else version
         path = self.version_path(name, v)
         for member, df in tables.items():
-            self._write_observed(df, f"{path}/{member}", f"{name}/{member}")
+            self._write_counted(df, f"{path}/{member}", f"{name}/{member}")
         self._touch(f"{path}/{MARKER}")
         return path
 

@@ -55,8 +55,8 @@ def run(
 
     ``layers`` runs one layer alone, e.g. ``("gold",)`` rebuilds gold from
     existing silver. With no input rows the job warns, leaves silver as it is
-    and stores nothing. Row counts are observed while the tables are written,
-    so reporting them reads nothing again.
+    and stores nothing. Row counts are taken from the stored files' footers
+    right after each write, so no data is read again.
     """
     stored: list[str] = []
     if "silver" in layers:
