@@ -48,7 +48,8 @@ def deduplicate(docs: DataFrame, index_path: str | None = None, buckets: int | N
     index = open_index(spark, index_path, buckets)
     # 40 bytes a document from here on: the texts are read once and never shuffled.
     digests = stored(docs.select("doc_id", F.unhex(F.sha2(lower_ascii(F.col("text")), 256)).alias("digest")))
-    groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("copies"))
+    # Stored, or the optimizer moves the anti-join below the grouping and shuffles every copy.
+    groups = stored(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("copies")))
     new = groups.join(spark.table(index).hint("merge"), "digest", "left_anti")
     new.select("digest", "keep_id", "copies").write.insertInto(index)
     spark.sql(f"DROP TABLE {index}")  # the catalog entry; the files of an external table stay
