@@ -21,13 +21,13 @@ from ledgerlake.llm.scratch import stored
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Labelled documents that evidence is counted in, those that the chain learns from, and words with evidence.
 SAMPLE, CHAIN_SAMPLE, MOST_WORDS = 10_000, 600, 50_000
-#: Share of the strongest evidence from which a word of a toxic document is labelled toxic, and
-#: standard errors held back from evidence.
-TOXIC_EVIDENCE, CERTAINTY = 0.75, 1.3
+#: Evidence (log odds) from which a word of a toxic document is labelled toxic; the share of the strongest
+#: evidence that is enough where few labels leave all of it weak; standard errors held back from evidence.
+TOXIC_EVIDENCE, TOXIC_SHARE, CERTAINTY = 2.5, 0.75, 1.3
 
 
 def word_evidence(sample: DataFrame) -> dict[str, float]:
-    """Log odds of toxic against clean documents for words that lean towards toxic ones, as a share of the highest.
+    """Log odds of toxic against clean documents for words that lean towards toxic ones.
 
     A document counts for a word if it is the first with the word after some other word, so that
     copies of one text count once. The odds are a lower bound: few documents are weak evidence.
@@ -42,8 +42,7 @@ def word_evidence(sample: DataFrame) -> dict[str, float]:
     toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
     odds = F.log(toxic / clean) - F.log(F.lit((total[0] or 0) + 0.5) / ((total[1] or 0) + 0.5))
     strong = per.withColumn("odds", odds - CERTAINTY * F.sqrt(1 / toxic + 1 / clean)).where("odds > 1")
-    rows = strong.orderBy(F.desc("odds"), "w").limit(MOST_WORDS).collect()
-    return {r["w"]: r["odds"] / rows[0]["odds"] for r in rows}
+    return {r["w"]: r["odds"] for r in strong.orderBy(F.desc("odds"), "w").limit(MOST_WORDS).collect()}
 
 
 def features(texts: list[str | None], evidence: dict[str, float]):
@@ -102,7 +101,8 @@ def fit(docs: DataFrame, labels: DataFrame):
         few += sample.where(F.col("label") == label).orderBy(F.xxhash64("labelled_id")).limit(CHAIN_SAMPLE // 2).collect()
     y = np.array([r["label"] for r in few], np.int64)
     x, first, counts = features([r["text"] for r in few], evidence)
-    states = ((x[:, 1] > TOXIC_EVIDENCE) & (np.repeat(y, counts) == 1)).astype(np.int64)
+    enough = min(TOXIC_EVIDENCE, TOXIC_SHARE * max(evidence.values(), default=0))
+    states = ((x[:, 1] > enough) & (np.repeat(y, counts) == 1)).astype(np.int64)
     chain = Chain(x.shape[1]).fit(x, first, states)
     scored = sample.select("label", "text").mapInArrow(_summaries(evidence, chain), "label int, expected double, surest double").toPandas()
     inputs = np.column_stack((np.ones(len(scored)), scored["expected"], scored["surest"]))
