@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,3 +24,16 @@ def stored(df: DataFrame, path: str | None = None) -> DataFrame:
     path = path or shared_folder(spark)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def slices(batch, column: str = "text", most_bytes: int = 1_000_000) -> Iterator:
+    """An Arrow batch in slices of at most so many bytes of text, or one row, to bound a task's memory."""
+    import numpy as np
+    import pyarrow.compute as pc
+
+    ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))
+    start, before = 0, 0
+    while start < len(batch):
+        stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield batch.slice(start, stop - start)
+        start, before = stop, ends[stop - 1]

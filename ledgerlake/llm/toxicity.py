@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.labels import fold, training_labels
-from ledgerlake.llm.scratch import stored
+from ledgerlake.llm.scratch import slices, stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Labelled documents that evidence is counted in, those that the chain learns from, and words with evidence.
@@ -113,7 +113,7 @@ def _summaries(evidence, chain):
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             x, first, counts = features(batch["text"].to_pylist(), evidence)
             summary = document_features(chain.marginals(x, first), counts)
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(summary[:, 1]), pa.array(summary[:, 2])], ["label", "expected", "surest"])
@@ -137,7 +137,7 @@ def tag(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
         evidence, chain, weights = model.value
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             texts = batch["text"].to_pylist()
             x, first, counts = features(texts, evidence)
             marks = chain.marginals(x, first)
