@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
+from unicodedata import is_normalized
 
-#: Pieces that a worker remembers, and characters whose pieces it looks up together.
-REMEMBERED, TOGETHER = 400_000, 1_000_000
+#: Pieces, and parts of pieces, that a worker remembers, and characters whose pieces it looks up together.
+REMEMBERED, TOGETHER = 800_000, 1_000_000
 CUT = "\x0b"
 
 
@@ -16,16 +17,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: What both tokenizers treat on its own at least: letters, digits or signs, with a space before, and white space.
+PARTS = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizer does, without special tokens.
 
     Both byte-level and word-end vocabularies treat what lies between single spaces on its own,
-    so a text is cut before its spaces and only pieces not met lately go to the tokenizer. They go
-    together, set apart by a mark that is one token. A text where a cut could matter, because white
-    space meets white space or it holds the mark, is encoded whole.
+    so a text is cut before its spaces and only pieces not met lately are looked at. Of these, parts
+    not met lately go to the tokenizer together, set apart by a mark that is one token. A text
+    where a cut could matter, because white space meets a space or it holds the mark, is encoded whole.
     """
 
     def __init__(self, path: str):
+        import regex
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
@@ -33,7 +39,10 @@ class TextEncoder:
         self.size = self.library.get_vocab_size()
         self.mark = CUT if self._ids(CUT).size else f"{CUT}\x01{CUT}"
         (self.mark_id,) = self._ids(self.mark)
+        self.any_case = self._ids("A").tobytes() == self._ids("a").tobytes()
+        self.split = regex.compile(PARTS).findall
         self.known: dict[str, bytes | None] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _ids(self, text: str):
         import numpy as np
@@ -43,18 +52,25 @@ class TextEncoder:
     def _learn(self, pieces: set[str]) -> None:
         import numpy as np
 
-        fit = []
+        made = {}
         for piece in pieces:
             body = piece[1:] if piece[:1] == " " else piece
             if not body or body[0].isspace() or body[-1].isspace() or "\x01" in body:
                 self.known[piece] = None
             else:
-                fit.append(piece)
-        if fit:
-            ids = self._ids(self.mark.join(fit))
-            parts = np.split(ids, np.flatnonzero(ids == self.mark_id))
-            for piece, part in zip(fit, parts, strict=True):
-                self.known[piece] = (part if part is parts[0] else part[1:]).tobytes()
+                lower = piece.lower() if self.any_case and piece.isascii() else piece
+                # Endings such as 's and characters that normalisation would join stay whole.
+                whole = "'" in piece or not is_normalized("NFC", piece)
+                made[piece] = [lower] if whole else self.split(lower)
+        new = list({part for parts in made.values() for part in parts if part not in self.parts})
+        blank = [part for part in new if part.isspace()]
+        self.parts.update((part, self._ids(part).tobytes()) for part in blank)
+        new = [part for part in new if not part.isspace()]
+        if new:
+            ids = self._ids(self.mark + self.mark.join(new))
+            found = np.split(ids, np.flatnonzero(ids == self.mark_id))[1:]
+            self.parts.update((part, own[1:].tobytes()) for part, own in zip(new, found, strict=True))
+        self.known.update((piece, b"".join(map(self.parts.__getitem__, parts))) for piece, parts in made.items())
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of every text; null is empty."""
@@ -70,8 +86,9 @@ class TextEncoder:
         yield from self._encode(waiting)
 
     def _encode(self, waiting: list[tuple[str, list[str]]]) -> Iterator[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        for memory in (self.known, self.parts):
+            if len(memory) > REMEMBERED:
+                memory.clear()
         self._learn({p for _, pieces in waiting for p in pieces if p not in self.known})
         for text, pieces in waiting:
             found = [self.known[p] for p in pieces]
