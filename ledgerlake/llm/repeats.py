@@ -124,12 +124,20 @@ def repeated_anchors(docs: DataFrame, window: int, shards: int) -> DataFrame:
         if key[0].as_py() >= 0:
             _, own, times = np.unique(anchors, return_inverse=True, return_counts=True)
             anchors, ids = anchors[times[own] > 1], ids[times[own] > 1]
+        found = _by_shard(ids % shards, anchors, ids)  # one row for many documents
+        return pa.Table.from_batches([_rows({k: [v] for k, v in found.items()}, ["anchors", "ids"])])
+
+    def gather(table):
+        import numpy as np
+        import pyarrow as pa
+
+        anchors, ids = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("anchors", np.uint64), ("ids", np.int64)))
         found = _by_shard(ids, anchors)
         return pa.table({"doc_id": pa.array(found.keys(), pa.int64()), "anchors": pa.array([x[0].tobytes() for x in found.values()], pa.binary())})
 
     sent = docs.select("doc_id", "text").mapInArrow(collect, "shard long, anchors binary, ids binary")
-    found = sent.groupBy("shard").applyInArrow(compare, "doc_id long, anchors binary")
-    return found.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
+    found = sent.groupBy("shard").applyInArrow(compare, "shard long, anchors binary, ids binary")
+    return found.groupBy("shard").applyInArrow(lambda table: gather(table), "doc_id long, anchors binary")
 
 
 def repeated_windows(docs: DataFrame, anchors: DataFrame, window: int, shards: int) -> DataFrame:
@@ -150,7 +158,7 @@ def repeated_windows(docs: DataFrame, anchors: DataFrame, window: int, shards: i
                     continue
                 hashes = hasher(words)
                 own, first, n, recurs = segments(hashes, window)
-                wanted = np.frombuffer(b"".join(batch["anchors"][at].as_py()), np.uint64)
+                wanted = np.frombuffer(batch["anchors"][at].as_py(), np.uint64)
                 hashes = (hashes >> np.uint64(32)).astype(np.uint32)
                 for i in np.flatnonzero(np.isin(own, wanted)).tolist():
                     text = hashes[first[i] : first[i] + n[i] + window - 1]
