@@ -42,20 +42,11 @@ def parse_timestamp_text(text: Column | str) -> Column:
     return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
 
 
-def epoch_number_to_timestamp(value: Column | str) -> Column:
-    """Instant for an integer epoch count, its unit told by magnitude; sub-microseconds truncated.
+def epoch_nanos_to_timestamp(value: Column | str) -> Column:
+    """Instant for a count of nanoseconds since 1970, truncated to microseconds.
 
-    Counts of at least 1e17 are nanoseconds, of at least 1e14 microseconds, of
-    at least 1e11 milliseconds, and smaller ones seconds. The ranges do not
-    overlap for instants between 1973 and 5138. Nanosecond Parquet
-    timestamps, which Spark reads as such counts, become microsecond instants.
+    An integer column in the place of a timestamp always holds nanoseconds: so Spark reads nanosecond
+    Parquet timestamps, and so data-frame libraries read plain integers.
     """
-    v = (F.col(value) if isinstance(value, str) else value).cast("long")
-    size = F.abs(v)
-    micros = (
-        F.when(size >= F.lit(10**17), F.floor(v.cast("decimal(20,0)") / F.lit(1000)))
-        .when(size >= F.lit(10**14), v)
-        .when(size >= F.lit(10**11), v * F.lit(1000))
-        .otherwise(v * F.lit(1_000_000))
-    )
-    return F.timestamp_micros(micros.cast("long"))
+    nanos = (F.col(value) if isinstance(value, str) else value).cast("decimal(20,0)")
+    return F.timestamp_micros(F.floor(nanos / F.lit(1000)).cast("long"))

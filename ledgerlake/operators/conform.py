@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions import parse_amount_text, parse_timestamp_text
-from ledgerlake.functions.timestamps import epoch_number_to_timestamp
+from ledgerlake.functions.timestamps import epoch_nanos_to_timestamp
 from ledgerlake.schema import SOURCE, TXN_SCHEMA
 
 
@@ -25,7 +25,7 @@ def _convert(df: DataFrame, field: T.StructField) -> Column:
         if isinstance(field.dataType, T.DoubleType):
             return parse_amount_text(c).alias(name)
     if isinstance(source_type, (T.LongType, T.IntegerType)) and isinstance(field.dataType, T.TimestampType):
-        return epoch_number_to_timestamp(c).alias(name)
+        return epoch_nanos_to_timestamp(c).alias(name)
     if isinstance(source_type, T.TimestampNTZType) and isinstance(field.dataType, T.TimestampType):
         # A zoneless timestamp is read as UTC wall time (jobs pin the session to UTC).
         return c.cast("timestamp").alias(name)

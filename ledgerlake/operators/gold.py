@@ -21,11 +21,15 @@ def _day(ts: str = "transaction_timestamp") -> Column:
 
 
 def _total(amount: str = "amount") -> Column:
-    return F.sum(amount).cast("double")
+    """Sum that no order of the rows changes: exact in decimals, but for amounts too large for them."""
+    exact = F.col(amount).try_cast("decimal(38,8)")
+    rest = F.sum(F.when(exact.isNull(), F.col(amount)))
+    total = F.try_sum(exact).cast("double")
+    return F.when(rest.isNull(), total).when(total.isNull(), rest).otherwise(total + rest)
 
 
 def _avg(amount: str = "amount") -> Column:
-    return F.avg(amount).cast("double")
+    return F.try_divide(_total(amount), F.count(amount))
 
 
 def _share(numerator: Column, denominator: Column) -> Column:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.clean import clean
+from ledgerlake.operators.clean import clean, null_nan_amounts, valid_key_rows
 from ledgerlake.schema import KEY, SOURCE, TXN_COLUMNS, VERSION
 
 
@@ -87,32 +87,22 @@ def dedup_in_batch(raw: DataFrame, batch: str = SOURCE) -> DataFrame:
 
 
 def superseded_rows(raw: DataFrame, batch: str = SOURCE) -> DataFrame:
-    """Valid-key rows that silver discards, as a multiset with their batch column.
-
-    The kept row of each key is found with the skew-safe ``latest_per_key``;
-    then every valid row is compared with it. Rows that differ are output as
-    they are. Rows identical to the kept row (including its batch) are counted
-    per key, and all but one of them are output. No key's rows are gathered
-    into one sort, and the join on the key lets adaptive execution split a
-    hot key across tasks.
+    """Valid-key rows that silver discards, as a multiset, with their batch column and original amounts.
+
+    Identical rows are counted first, so copies travel as one row. The kept row of each key is found
+    with the skew-safe ``latest_per_key``; every distinct row meets it once, and the kept one gives
+    up one of its copies. Adaptive execution can split a hot key's join across tasks.
     """
-    valid = clean(raw)
+    valid = valid_key_rows(raw)
     cols = valid.columns
-    kept = latest_per_key(valid, batch=batch).select(*[F.col(c).alias(f"_k_{c}") for c in cols])
-    joined = valid.join(kept, F.col(KEY) == F.col(f"_k_{KEY}"), "inner")
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-    differing = joined.where(~same).select(*cols)
-    repeats = (
-        joined.where(same)
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(*cols, F.explode(F.array_repeat(F.lit(0), (F.col("_n") - 1).cast("int"))).alias("_copy"))
-        .drop("_copy")
-    )
-    return differing.unionByName(repeats)
+    counted = valid.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Ranked as silver ranks them: by the cleaned amount, and by the original one only where all else is equal.
+    ranked = null_nan_amounts(counted.withColumn("_amount", F.col("amount")))
+    kept = latest_per_key(ranked.drop("_n"), batch=batch).drop("amount").withColumnRenamed("_amount", "amount")
+    kept = kept.select(F.col(KEY).alias("_key"), F.struct(*cols).alias("_kept"))
+    left = F.col("_n") - F.when(F.struct(*cols).eqNullSafe(F.col("_kept")), 1).otherwise(0)
+    surplus = counted.join(kept, F.col(KEY) == F.col("_key")).withColumn("_n", left).where("_n > 0")
+    return surplus.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(*cols)
 
 
 def load_outcomes(

@@ -2,8 +2,10 @@
 
 Each function takes a Spark session and the root folder holding the landed
 tables (see ``ledgerlake.sources.landed``) and returns a DataFrame. Jobs that
-store layers write them under a fresh run folder of the session's store
-(``ledgerlake.session.store_root``) and return what they read back.
+store layers write them to a folder of the session's store that depends only on
+the job and the root (``ledgerlake.session.job_folder``), as a new version that
+replaces the one before, and return what they read back. Silver and gold of the
+warehouse profile are in ``layers(spark, root)``.
 """
 
 from __future__ import annotations
@@ -30,14 +32,19 @@ from ledgerlake.plans import standalone as standalone_job
 from ledgerlake.plans import warehouse as warehouse_job
 from ledgerlake.plans.tables import LayerStore
 from ledgerlake.schema import GOLD_TABLES, KEY, SOURCE, TXN_COLUMNS, TXN_SCHEMA
-from ledgerlake.session import prepare, run_folder
+from ledgerlake.session import job_folder, prepare
 from ledgerlake.sources import delimited, jdbc, landed
 
 log = logging.getLogger("ledgerlake.jobs")
 
 
-def _store(spark: SparkSession, job: str) -> LayerStore:
-    return LayerStore(spark, run_folder(spark, job))
+def _store(spark: SparkSession, job: str, root: str) -> LayerStore:
+    return LayerStore(spark, job_folder(spark, job, root))
+
+
+def layers(spark: SparkSession, root: str, profile: str = "warehouse") -> LayerStore:
+    """The stored silver and gold of a profile; gold tables are read by name."""
+    return _store(spark, profile, root)
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +60,7 @@ def _standalone_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def rebuild_silver_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild silver from every landed file in one pass and store it, replacing the previous version."""
-    store = _store(spark, "silver")
+    store = layers(spark, root)
     return warehouse_job.build_silver_layer(store, landed.raw_rows(spark, root))
 
 
@@ -84,7 +91,7 @@ def sequential_upsert_replay(spark: SparkSession, root: str) -> DataFrame:
     window; the final silver is stored as its own layer.
     """
     raw = landed.raw_rows(spark, root)
-    store = _store(spark, "replay")
+    store = _store(spark, "replay", root)
     store.write("silver_history", silver_history(raw))
     store.write("silver", rebuild_silver(raw))
     report = replay_report(load_metrics(raw))
@@ -104,7 +111,7 @@ def _last_file_split(spark: SparkSession, root: str):
 def upsert_last_file(spark: SparkSession, root: str) -> DataFrame:
     """Merge the last file (path order) into silver built from all earlier files; store and return it."""
     _, earlier, batch, last = _last_file_split(spark, root)
-    store = _store(spark, "upsert")
+    store = _store(spark, "upsert", root)
     store.write("silver", rebuild_silver(earlier))
     target = store.read("silver")
     staged = stage_batch(batch).cache()
@@ -119,7 +126,9 @@ def upsert_last_file(spark: SparkSession, root: str) -> DataFrame:
 def upsert_outcomes_last_file(spark: SparkSession, root: str) -> DataFrame:
     """Per key of the last file: whether the merge inserts, updates or keeps the stored row."""
     _, earlier, batch, _ = _last_file_split(spark, root)
-    return merge_outcomes(rebuild_silver(earlier), stage_batch(batch))
+    staged = stage_batch(batch)
+    # Only the batch's keys matter, so earlier rows of other keys are dropped before they are ranked.
+    return merge_outcomes(rebuild_silver(earlier.join(staged.select(KEY), KEY, "left_semi")), staged)
 
 
 def stage_bronze_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +137,7 @@ def stage_bronze_batch(spark: SparkSession, root: str) -> DataFrame:
     Bronze is replaced for every batch, so it holds only this file's keys.
     """
     _, _, batch, _ = _last_file_split(spark, root)
-    store = _store(spark, "bronze")
+    store = _store(spark, "bronze", root)
     stamped = stage_batch(batch).withColumn("loaded_at", F.current_timestamp())
     store.write("bronze", stamped, mode="replace")
     return store.read("bronze")
@@ -136,7 +145,7 @@ def stage_bronze_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def superseded_versions(spark: SparkSession, root: str) -> DataFrame:
     """Valid-key rows silver discards (older versions, losing ties, repeats of the kept row); stored for audit."""
-    store = _store(spark, "audit")
+    store = _store(spark, "audit", root)
     store.write("superseded_versions", superseded_rows(landed.raw_rows(spark, root)))
     return store.read("superseded_versions")
 
@@ -168,7 +177,7 @@ def nan_amount_to_null(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows dropped for a NULL or '' key, with the reason; stored as a quarantine table."""
-    store = _store(spark, "quarantine")
+    store = _store(spark, "quarantine", root)
     store.write("quarantine", rejected_rows(landed.raw_rows(spark, root)))
     return store.read("quarantine")
 
@@ -219,9 +228,15 @@ def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
 # ---- gold ------------------------------------------------------------------------
 
 
+def _stored_gold(store: LayerStore, name: str, table: DataFrame) -> DataFrame:
+    """Store one gold table and read it back, as one partition so that its rows keep their order."""
+    store.write(name, table.coalesce(1))
+    return store.read(name)
+
+
 def _gold(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return gold.WAREHOUSE[name](_silver(spark, root))
+        return _stored_gold(layers(spark, root), name, gold.WAREHOUSE[name](_silver(spark, root)))
 
     job.__name__ = name
     job.__doc__ = gold.WAREHOUSE[name].__doc__
@@ -230,7 +245,8 @@ def _gold(name: str):
 
 def _standalone(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return gold.STANDALONE[name](_standalone_silver(spark, root))
+        table = gold.STANDALONE[name](_standalone_silver(spark, root))
+        return _stored_gold(layers(spark, root, "standalone"), name, table)
 
     job.__name__ = "standalone_" + name.removeprefix("gold_")
     job.__doc__ = gold.STANDALONE[name].__doc__
@@ -281,7 +297,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     Silver and the six gold tables are stored first, so each check reads a
     stored table instead of recomputing gold from silver.
     """
-    store = _store(spark, "quality")
+    store = _store(spark, "quality", root)
     store.write("silver", _silver(spark, root))
     warehouse_job.refresh_gold(store)
     tables = {"silver": store.read("silver")}
@@ -295,7 +311,7 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     Silver and gold are stored and counted from their file footers; bronze is counted by a scan.
     """
     raw = landed.raw_rows(spark, root)
-    store = _store(spark, "counts")
+    store = _store(spark, "counts", root)
     store.write("silver", rebuild_silver(raw))
     warehouse_job.refresh_gold(store)
     counted = [("bronze", raw.count()), ("silver", store.written_rows["silver"])]
@@ -316,21 +332,21 @@ def table_stats_row_count(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_batch_run(spark: SparkSession, root: str) -> DataFrame:
     """Landed files -> stored silver -> six stored gold tables; row count of each stored table."""
-    store = _store(spark, "warehouse")
+    store = _store(spark, "warehouse", root)
     raw = landed.raw_rows(spark, root)
     return warehouse_job.run(spark, raw, store, listing=landed.file_listing(spark, root))
 
 
 def warehouse_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the six gold tables from stored silver alone and report their row counts."""
-    store = _store(spark, "warehouse")
+    store = _store(spark, "warehouse", root)
     warehouse_job.build_silver_layer(store, landed.raw_rows(spark, root))
     return warehouse_job.run(spark, None, store, layers=("gold",))
 
 
 def standalone_batch_run(spark: SparkSession, root: str) -> DataFrame:
     """All landed rows -> standalone silver and gold in one pass, with row counts and samples."""
-    store = _store(spark, "standalone")
+    store = _store(spark, "standalone", root)
     return standalone_job.run(spark, landed.raw_rows(spark, root), store)
 
 
@@ -343,7 +359,7 @@ def materialize_layers(spark: SparkSession, root: str, cutoff: str = "2025-02-15
     raw = landed.raw_rows(spark, root)
     listing = landed.file_listing(spark, root)
     early = listing.where(F.col("modified_at") <= F.to_timestamp(F.lit(cutoff))).select(F.col("path").alias(SOURCE))
-    store = _store(spark, "materialize")
+    store = _store(spark, "materialize", root)
     store.write("silver", rebuild_silver(raw.join(early, SOURCE, "left_semi")), mode="replace")
     store.write("silver", rebuild_silver(raw), mode="ignore")
     return store.read("silver")
@@ -351,7 +367,7 @@ def materialize_layers(spark: SparkSession, root: str, cutoff: str = "2025-02-15
 
 def delimited_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Silver written as tab-separated text with \\N for NULL, read back with the silver schema."""
-    store_root = run_folder(spark, "delimited")
+    store_root = job_folder(spark, "delimited", root)
     delimited.write_delimited(_silver(spark, root), f"{store_root}/silver_tsv")
     return delimited.read_delimited(spark, f"{store_root}/silver_tsv", TXN_SCHEMA)
 
@@ -365,8 +381,8 @@ def jdbc_publish_silver(spark: SparkSession, root: str, url: str | None = None)
 
     url = url or f"jdbc:derby:memory:ledgerlake_{uuid.uuid4().hex[:8]};create=true"
     jdbc.ensure_table(spark, url, "silver", jdbc.SILVER_DDL)
-    jdbc.publish(_silver(spark, root), url, "silver")
-    back = jdbc.read_table(spark, url, "silver")
+    jdbc.publish(jdbc.with_digest_key(_silver(spark, root)), url, "silver")
+    back = jdbc.read_table(spark, url, "silver", predicates=jdbc.KEY_RANGES)
     return back.select(*[F.col(f.name).cast(f.dataType) for f in TXN_SCHEMA.fields])
 
 
@@ -396,7 +412,7 @@ def message_driven_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Consume notifications in queue order, upsert each announced file, one result per message."""
     raw = landed.raw_rows(spark, root)
     results = ingest.message_results(landed.file_messages(spark, root), landed.file_listing(spark, root)).cache()
-    store = _store(spark, "messages")
+    store = _store(spark, "messages", root)
     store.write("silver", ingest.ingested_silver(results, raw))
     store.write("ingest_log", ingest.ingest_log(results, raw))
     return store.read("ingest_log")
@@ -404,11 +420,11 @@ def message_driven_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def account_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Fraud-risk score per silver account, learnt from investigation labels with cross-fitting."""
-    from ledgerlake.operators.risk import score_accounts
+    from ledgerlake.operators.risk import account_features, score_features
 
-    store = _store(spark, "risk")
-    store.write("silver", _silver(spark, root))
-    scores, auc = score_accounts(store.read("silver"), landed.account_flags(spark, root))
+    store = _store(spark, "risk", root)
+    store.write("account_features", account_features(_silver(spark, root)))
+    scores, auc = score_features(store.read("account_features"), landed.account_flags(spark, root))
     store.write("account_risk_scores", scores)
     log.info("held-out area under the ROC curve: %s", auc)
     return store.read("account_risk_scores")
@@ -428,7 +444,7 @@ def silver_before_last_file(spark: SparkSession, root: str) -> DataFrame:
     from ledgerlake.operators.silver import silver_as_of
 
     raw = landed.raw_rows(spark, root)
-    store = _store(spark, "history")
+    store = _store(spark, "history", root)
     store.write("silver_history", silver_history(raw))
     history = store.read("silver_history")
     last = history.agg(F.max(SOURCE).alias("f")).first().f

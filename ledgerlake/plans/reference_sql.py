@@ -54,7 +54,8 @@ UNION ALL {LEGACY_CONFORMED}
 
 VALID_ROWS = f"""
 SELECT transaction_id, account_id, transaction_timestamp, mcc_code, channel,
-       CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, txn_type, counterparty_id, source_file
+       CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, txn_type, counterparty_id, source_file,
+       r.amount AS raw_amount
 FROM ({RAW_ROWS}) r WHERE transaction_id IS NOT NULL AND transaction_id <> ''
 """
 
@@ -148,7 +149,11 @@ SELECT {TXN}, count(*) AS occurrences, count(DISTINCT source_file) AS files
 FROM txn_landing GROUP BY ALL HAVING count(*) > 1
 """
 
-SUPERSEDED_VERSIONS = f"SELECT {TXN}, source_file FROM ({RANKED}) x WHERE rn > 1"
+SUPERSEDED_VERSIONS = f"""
+SELECT {TXN.replace("amount", "raw_amount AS amount")}, source_file FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_BATCH_ORDER}, raw_amount NULLS LAST) AS rn
+  FROM ({VALID_ROWS}) v) x WHERE rn > 1
+"""
 
 LATE_ROWS_BY_FILE = """
 SELECT t.source_file AS file_path, any_value(f.modified_at) AS modified_at, count(*) AS total_rows,

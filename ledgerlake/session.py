@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.sql import SparkSession
 
@@ -38,8 +38,7 @@ def store_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/ledgerlake"
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the store root."""
-    return f"{store_root(spark)}/{job}/{uuid.uuid4().hex[:12]}"
-
-
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The folder where ``job`` stores what it makes of the data under ``root``, the same in every run."""
+    name = re.sub(r"[^A-Za-z0-9.]+", "_", root.rstrip("/")).strip("_")
+    return f"{store_root(spark)}/{job}/{name}"

@@ -25,6 +25,8 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "header": "false",
+    # Lines end in a line feed alone, so carriage returns stay part of a field.
+    "lineSep": "\n",
 }
 
 

@@ -17,6 +17,9 @@ from ledgerlake.sources.sizing import broadcast_if_small
 def classify(messages: DataFrame, listing: DataFrame, body: str = "body") -> DataFrame:
     """Add ``outcome`` ('file', 'missing_file', 'unknown_type', 'bad_json', 'other_error') and ``file_path``."""
     v = F.try_parse_json(F.col(body))
+    # The parser stops after the first value. In brackets, text after it is an error or a second element.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    bad = v.isNull() | alone.isNull() | F.try_variant_get(alone, "$[1]", "variant").isNotNull()
     kind = F.schema_of_variant(v)
     type_v = F.try_variant_get(v, "$.type", "variant")
     path_v = F.try_variant_get(v, "$.path", "variant")
@@ -24,7 +27,7 @@ def classify(messages: DataFrame, listing: DataFrame, body: str = "body") -> Dat
     type_is_file = (F.schema_of_variant(type_v) == "STRING") & (F.try_variant_get(v, "$.type", "string") == "file")
     path_is_text = F.schema_of_variant(path_v) == "STRING"
     named = F.when(is_object & type_is_file & path_is_text, F.try_variant_get(v, "$.path", "string"))
-    parsed = messages.select("*", v.isNull().alias("_bad"), is_object.alias("_obj"),
+    parsed = messages.select("*", bad.alias("_bad"), is_object.alias("_obj"),
                              type_is_file.alias("_file"), named.alias("_named"))
     known = broadcast_if_small(listing.select(F.col("path").alias("_named")).distinct().withColumn("_known", F.lit(True)))
     j = parsed.join(known, "_named", "left")

@@ -93,11 +93,13 @@ def test_key_rules(spark):
     ]
 
 
-def test_epoch_numbers_by_magnitude(spark):
-    from ledgerlake.functions.timestamps import epoch_number_to_timestamp
+def test_integer_timestamps_are_nanoseconds_of_any_age(spark):
+    from ledgerlake.functions.timestamps import epoch_nanos_to_timestamp
 
-    want = dt.datetime(2024, 1, 1, 10, 0, 0)
-    values = [1704103200, 1704103200000, 1704103200000000, 1704103200000000999, None]
+    values = [1704103200000000999, 76204800000000000, 1000, -1000, None]
     df = spark.createDataFrame([(v,) for v in values], "v long")
-    got = [r.t for r in df.select(epoch_number_to_timestamp("v").alias("t")).collect()]
-    assert got == [want, want, want, want, None]
+    got = [r.t for r in df.select(epoch_nanos_to_timestamp("v").alias("t")).collect()]
+    assert got == [
+        dt.datetime(2024, 1, 1, 10), dt.datetime(1972, 6, 1), dt.datetime(1970, 1, 1, 0, 0, 0, 1),
+        dt.datetime(1969, 12, 31, 23, 59, 59, 999999), None,
+    ]
