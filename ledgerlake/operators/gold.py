@@ -20,7 +20,7 @@ def _day(ts: str = "transaction_timestamp") -> Column:
     return F.to_date(F.col(ts))
 
 
-def _total(amount: str = "amount") -> Column:
+def total(amount: str = "amount") -> Column:
     """Sum that no order of the rows changes: exact in decimals, but for amounts too large for them."""
     exact = F.col(amount).try_cast("decimal(38,8)")
     rest = F.sum(F.when(exact.isNull(), F.col(amount)))
@@ -29,7 +29,7 @@ def _total(amount: str = "amount") -> Column:
 
 
 def _avg(amount: str = "amount") -> Column:
-    return F.try_divide(_total(amount), F.count(amount))
+    return F.try_divide(total(amount), F.count(amount))
 
 
 def _share(numerator: Column, denominator: Column) -> Column:
@@ -47,7 +47,7 @@ def gold_daily(silver: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
             F.count_distinct("account_id").alias("unique_accounts"),
-            _total().alias("total_amount"),
+            total().alias("total_amount"),
             _avg().alias("avg_amount"),
             F.min("amount").alias("min_amount"),
             F.max("amount").alias("max_amount"),
@@ -58,7 +58,7 @@ def gold_daily(silver: DataFrame) -> DataFrame:
 
 def _by(silver: DataFrame, key: str) -> DataFrame:
     return silver.groupBy(key).agg(
-        F.count(F.lit(1)).alias("txn_count"), _total().alias("total_amount"), _avg().alias("avg_amount")
+        F.count(F.lit(1)).alias("txn_count"), total().alias("total_amount"), _avg().alias("avg_amount")
     )
 
 
@@ -78,7 +78,7 @@ def gold_top_counterparties(silver: DataFrame, n: int = 20) -> DataFrame:
     return (
         silver.where(cp.isNotNull() & (cp != ""))
         .groupBy("counterparty_id")
-        .agg(F.count(F.lit(1)).alias("txn_count"), _total().alias("total_volume"))
+        .agg(F.count(F.lit(1)).alias("txn_count"), total().alias("total_volume"))
         .orderBy(F.col("total_volume").desc_nulls_first(), cp.asc())
         .limit(n)
     )
@@ -88,7 +88,7 @@ def gold_by_mcc(silver: DataFrame, n: int = 20) -> DataFrame:
     """Top ``n`` merchant codes by total amount, NULL total first; the NULL code competes."""
     return (
         silver.groupBy("mcc_code")
-        .agg(F.count(F.lit(1)).alias("txn_count"), _total().alias("total_amount"))
+        .agg(F.count(F.lit(1)).alias("txn_count"), total().alias("total_amount"))
         .orderBy(F.col("total_amount").desc_nulls_first(), F.col("mcc_code").asc_nulls_last())
         .limit(n)
     )
@@ -100,7 +100,7 @@ def gold_channel_share(silver: DataFrame) -> DataFrame:
     The grand totals are summed from the per-channel aggregate, one row, so
     the cross join ships a single row to every task.
     """
-    by = silver.groupBy("channel").agg(F.count(F.lit(1)).alias("txn_count"), _total().alias("total_amount"))
+    by = silver.groupBy("channel").agg(F.count(F.lit(1)).alias("txn_count"), total().alias("total_amount"))
     totals = by.agg(F.sum("txn_count").alias("_all_rows"), F.sum("total_amount").alias("_all_amount"))
     return (
         by.crossJoin(F.broadcast(totals))
@@ -121,7 +121,7 @@ def approx_daily_accounts(silver: DataFrame, rsd: float = APPROX_RSD) -> DataFra
         silver.groupBy(_day().alias("day"))
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
-            _total().alias("total_amount"),
+            total().alias("total_amount"),
             F.approx_count_distinct("account_id", rsd).alias("approx_accounts"),
         )
         .orderBy(F.col("day").asc_nulls_last())
@@ -146,7 +146,7 @@ def standalone_daily(silver: DataFrame) -> DataFrame:
     return (
         silver.where(F.col("transaction_timestamp").isNotNull())
         .groupBy(_day().alias("txn_date"))
-        .agg(F.count(F.lit(1)).alias("txn_count"), _total().alias("total_amount"), _avg().alias("avg_amount"))
+        .agg(F.count(F.lit(1)).alias("txn_count"), total().alias("total_amount"), _avg().alias("avg_amount"))
         .orderBy("txn_date")
     )
 
@@ -167,7 +167,7 @@ def standalone_top_counterparties(silver: DataFrame, n: int = 100) -> DataFrame:
     return (
         silver.where(cp.isNotNull())
         .groupBy("counterparty_id")
-        .agg(F.count(F.lit(1)).alias("txn_count"), _total().alias("total_amount"))
+        .agg(F.count(F.lit(1)).alias("txn_count"), total().alias("total_amount"))
         .orderBy(F.col("txn_count").desc(), cp.asc())
         .limit(n)
     )
@@ -180,11 +180,11 @@ def standalone_by_mcc(silver: DataFrame) -> DataFrame:
 
 def standalone_channel_share(silver: DataFrame) -> DataFrame:
     """Per channel: total amount and its percentage of the grand total, rounded to 4 places."""
-    by = silver.groupBy("channel").agg(_total().alias("channel_total"))
-    total = by.agg(F.sum("channel_total").alias("_grand"))
+    by = silver.groupBy("channel").agg(total().alias("channel_total"))
+    grand = by.agg(F.sum("channel_total").alias("_grand"))
     pct = F.round(_share(F.col("channel_total") * F.lit(100.0), F.col("_grand")), 4)
     return (
-        by.crossJoin(F.broadcast(total))
+        by.crossJoin(F.broadcast(grand))
         .select("channel", "channel_total", pct.alias("pct_of_total"))
         .orderBy(F.col("channel_total").desc_nulls_last(), F.col("channel").asc_nulls_last())
     )
@@ -235,7 +235,7 @@ def account_daily_activity(silver: DataFrame) -> DataFrame:
         .groupBy("account_id", _day().alias("day"))
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
-            _total().alias("total_amount"),
+            total().alias("total_amount"),
             F.max("amount").alias("max_amount"),
             F.count_distinct("counterparty_id").alias("counterparties"),
         )

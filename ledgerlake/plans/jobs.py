@@ -11,12 +11,13 @@ warehouse profile are in ``layers(spark, root)``.
 from __future__ import annotations
 
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_timestamp_text
-from ledgerlake.operators import audit, gold, ingest, quality
+from ledgerlake.operators import audit, gold, ingest, ledger, quality
 from ledgerlake.operators.clean import null_nan_amounts, rejected_rows, valid_key_rows
 from ledgerlake.operators.silver import (
     dedup_in_batch,
@@ -471,3 +472,42 @@ def fraud_label_drift(spark: SparkSession, root: str) -> DataFrame:
     from ledgerlake.operators.risk import label_drift
 
     return label_drift(landed.account_flags(spark, root))
+
+
+def silver_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version each transaction has had, with the file that brought it and the file that replaced it; stored."""
+    store = _store(spark, "versions", root)
+    store.write("silver_versions", ledger.version_history(landed.raw_rows(spark, root)))
+    return store.read("silver_versions")
+
+
+def daily_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Per file and day: rows and amounts the file adds to the day and takes from it."""
+    return ledger.daily_restatements(silver_version_history(spark, root))
+
+
+def account_monthly_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and month: opening, credits, debits and closing, carried forward."""
+    return ledger.monthly_statements(_silver(spark, root))
+
+
+def amount_percentiles_by_mcc(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant code: typical and high amounts as approximate percentiles."""
+    return ledger.amount_percentiles(_silver(spark, root))
+
+
+def duplicate_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Payments probably booked twice within a day, with the payment before."""
+    return ledger.duplicate_charges(_silver(spark, root))
+
+
+def pseudonymised_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver for analysts with accounts and counterparties as tokens, stored apart from silver.
+
+    Tokens depend on the setting ``ledgerlake.pseudonym.secret``. Without it every run draws its own
+    secret and forgets it, so tokens then match only within one copy.
+    """
+    secret = spark.conf.get("ledgerlake.pseudonym.secret", None) or secrets.token_hex(32)
+    store = _store(spark, "analysts", root)
+    store.write("pseudonymised_silver", ledger.pseudonymised(_silver(spark, root), secret))
+    return store.read("pseudonymised_silver")
