@@ -133,7 +133,8 @@ def mix(
         .withColumn("length", F.least((F.col("index") + 1) * block - F.col("start"), "size") - F.col("first"))
     )
     drawn = slots(targets.select("src", "n_blocks", "n_slots"), block, seed, per_shard)
-    pieces = blocks.join(drawn, ["src", "index"]).select("doc_id", "source", "turn", "shard", "first", "length")
+    # Slots come of a few rows, so their size is underestimated; unhinted they would be broadcast.
+    pieces = blocks.join(drawn.hint("merge"), ["src", "index"]).select("doc_id", "source", "turn", "shard", "first", "length")
     return joined.select("doc_id", "source", "size", "source_size", "target"), pieces
 
 
