@@ -82,7 +82,7 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with_ids: b
         names = [field.split()[0] for field in PIECES.split(", ")] + ["ids"] * with_ids
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(x.as_py() for x in batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch)):
                 ids += end
                 for at in range(0, len(ids), 4 * capacity):
                     part = ids[at : at + 4 * capacity]

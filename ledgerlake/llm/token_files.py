@@ -43,7 +43,7 @@ def _raw_blocks(docs: DataFrame, path: str, end_id: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(cells, kinds)], names)
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokens.encode(x.as_py() for x in batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokens.encode(batch)):
                 doc_ids.append(doc_id)
                 parts.append(ids + end)
                 size += len(ids) // 4 + 1

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
-from unicodedata import is_normalized
+from unicodedata import normalize
 
-#: Pieces, and parts of pieces, that a worker remembers, and characters whose pieces it looks up together.
-REMEMBERED, TOGETHER = 800_000, 1_000_000
-CUT = "\x0b"
+from ledgerlake.llm.scratch import slices
+
+#: Parts of texts that a worker remembers, and bytes of text whose parts it looks up together.
+REMEMBERED, TOGETHER = 1_200_000, 8_000_000
+#: Set before every part of a text; a text that holds it is encoded whole.
+CUT = "\x01"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -17,82 +20,85 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-#: What both tokenizers treat on its own at least: letters, digits or signs, with a space before, and white space.
-PARTS = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+#: Unicode white space, and what byte-level and word-end tokenizers treat on its own: an ending after an
+#: apostrophe, letters, digits, or signs.
+BLANK = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+SIGNS = rf"[^{BLANK}\p{{L}}\p{{N}}\x01]+"
+ENDING = "'(?:s|t|re|ve|m|ll|d)"
 
 
 class TextEncoder:
     """Encodes texts exactly as the tokenizer does, without special tokens.
 
-    Both byte-level and word-end vocabularies treat what lies between single spaces on its own,
-    so a text is cut before its spaces and only pieces not met lately are looked at. Of these, parts
-    not met lately go to the tokenizer together, set apart by a mark that is one token. A text
-    where a cut could matter, because white space meets a space or it holds the mark, is encoded whole.
+    Texts are cut where the tokenizer cuts them before it looks for tokens. Parts not met lately go to
+    the tokenizer together, set apart by a mark that is one token; a text's ids are those of its parts.
     """
 
     def __init__(self, path: str):
-        import regex
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True  # their strings in a text are ordinary text
         self.size = self.library.get_vocab_size()
-        self.mark = CUT if self._ids(CUT).size else f"{CUT}\x01{CUT}"
+        self.keeps_blanks = bool(self._ids("\x0b").size)
+        self.mark = "\x0b" if self.keeps_blanks else "\x0b\x01\x0b"
         (self.mark_id,) = self._ids(self.mark)
-        self.any_case = self._ids("A").tobytes() == self._ids("a").tobytes()
-        self.split = regex.compile(PARTS).findall
-        self.known: dict[str, bytes | None] = {}
-        self.parts: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str):
         import numpy as np
 
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn(self, parts: list[str]) -> None:
         import numpy as np
 
-        made = {}
-        for piece in pieces:
-            body = piece[1:] if piece[:1] == " " else piece
-            if not body or body[0].isspace() or body[-1].isspace() or "\x01" in body:
-                self.known[piece] = None
-            else:
-                lower = piece.lower() if self.any_case and piece.isascii() else piece
-                # Endings such as 's and characters that normalisation would join stay whole.
-                whole = "'" in piece or not is_normalized("NFC", piece)
-                made[piece] = [lower] if whole else self.split(lower)
-        new = list({part for parts in made.values() for part in parts if part not in self.parts})
-        blank = [part for part in new if part.isspace()]
-        self.parts.update((part, self._ids(part).tobytes()) for part in blank)
-        new = [part for part in new if not part.isspace()]
-        if new:
-            ids = self._ids(self.mark + self.mark.join(new))
-            found = np.split(ids, np.flatnonzero(ids == self.mark_id))[1:]
-            self.parts.update((part, own[1:].tobytes()) for part, own in zip(new, found, strict=True))
-        self.known.update((piece, b"".join(map(self.parts.__getitem__, parts))) for piece, parts in made.items())
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids of every text; null is empty."""
-        waiting: list[tuple[str, list[str]]] = []
-        size = 0
-        for text in texts:
-            text = text or ""
-            waiting.append((text, [] if CUT in text else text.replace(" ", f"{CUT} ").split(CUT)))
-            size += len(text)
-            if size > TOGETHER:
-                yield from self._encode(waiting)
-                waiting, size = [], 0
-        yield from self._encode(waiting)
-
-    def _encode(self, waiting: list[tuple[str, list[str]]]) -> Iterator[bytes]:
-        for memory in (self.known, self.parts):
-            if len(memory) > REMEMBERED:
-                memory.clear()
-        self._learn({p for _, pieces in waiting for p in pieces if p not in self.known})
-        for text, pieces in waiting:
-            found = [self.known[p] for p in pieces]
-            yield b"".join(found) if found and None not in found else self._ids(text).tobytes()
+        self.known.update((part, self._ids(part).tobytes()) for part in parts if not part or part.isspace())
+        words = [part for part in parts if part and not part.isspace()]
+        if words:
+            ids = self._ids(self.mark + self.mark.join(words))
+            marks = 4 * np.append(np.flatnonzero(ids == self.mark_id), len(ids))
+            data = ids.tobytes()
+            self.known.update((w, data[a + 4 : b]) for w, a, b in zip(words, marks[:-1].tolist(), marks[1:].tolist(), strict=True))
+
+    def _cut(self, texts):
+        """The texts with a mark before every part."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        if self.keeps_blanks:
+            # The last of several blanks goes with what follows them.
+            texts = pc.replace_substring_regex(texts, rf"([{BLANK}]+)([{BLANK}][^{BLANK}])", rf"\1{CUT}\2")
+            part = rf"{ENDING}| ?\p{{L}}+| ?\p{{N}}+| ?{SIGNS}|[{BLANK}]+"
+        else:
+            texts = pc.ascii_lower(pa.array([normalize("NFC", text) for text in texts.to_pylist()], pa.string()))
+            part = rf"[{BLANK}]*(?:{ENDING}|\p{{L}}+|\p{{N}}+|{SIGNS})"
+        return pc.replace_substring_regex(texts, part, rf"{CUT}\0")
+
+    def encode(self, batch) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of every ``text`` of an Arrow batch; null is empty."""
+        for own in slices(batch, most_bytes=TOGETHER):
+            yield from self._encode(own["text"].fill_null(""))
+
+    def _encode(self, texts) -> Iterator[bytes]:
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        # In lower case this letter gains a sign, which could join the next part.
+        whole = pc.match_substring_regex(texts, f"[{CUT}İ]").to_pylist()
+        parts = pc.split_pattern(self._cut(texts), CUT)
+        coded = parts.flatten().dictionary_encode()
+        distinct = coded.dictionary if self.keeps_blanks else pc.ascii_ltrim_whitespace(coded.dictionary)
+        distinct = distinct.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn(list({part for part in distinct if part not in self.known}))
+        ids = pa.array([self.known[part] for part in distinct], pa.large_binary()).take(coded.indices)
+        places = np.frombuffer(ids.buffers()[1], np.int64)[parts.offsets.to_numpy() - parts.offsets[0].as_py()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        for i, odd in enumerate(whole):
+            yield self._ids(texts[i].as_py()).tobytes() if odd else data[places[i] : places[i + 1]].tobytes()
 
 
 @cache

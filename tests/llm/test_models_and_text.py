@@ -3,10 +3,12 @@
 All names, addresses and numbers below are made up for the tests.
 """
 
+import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,10 +58,15 @@ def test_disclosing_word_is_removed_and_entity_generalised(spark):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_library(name):
-    encoder = tokens.TextEncoder(tokens.tokenizer_file(name))
-    texts = ["a  b", " a", "a ", "a\n b", "\x0b a b", "x\x01 y", "<|endoftext|> a", "I'm DON'T 12 345,6.\nOh, (no).", "é ́a é", "", None]
-    for text, ids in zip(texts, encoder.encode(texts), strict=True):
-        assert np.frombuffer(ids, np.uint32).tolist() == encoder.library.encode(text or "", add_special_tokens=False).ids
+    """Random strings of characters that tokenizers cut at or normalise, and whole sentences."""
+    encoder, rng = tokens.TextEncoder(tokens.tokenizer_file(name)), random.Random(4)
+    signs = [*"aAtTsSlLrRevE''' \n\n\t\r\x0b\x0c\xa0\u3000\x85\x1c\x00\x01\u0301éİſ1½٣.,_-中한ǅक", "  ", "\n\n", "👩\u200d👧", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(20_000)]
+    texts += ["I'm DON'T 12 345,6.\n\nOh, (no).", "One line.\n\nAnother  one \n", "", None]
+    found = encoder.encode(pa.RecordBatch.from_arrays([pa.array(texts)], ["text"]))
+    wanted = encoder.library.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    for text, ids, want in zip(texts, found, wanted, strict=True):
+        assert np.frombuffer(ids, np.uint32).tolist() == want.ids, text
 
 
 @pytest.mark.parametrize("n", [0, 1, 255, 100_003])
