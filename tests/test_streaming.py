@@ -3,9 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.silver import rebuild_silver
+from ledgerlake.plans.tables import LayerStore
+from ledgerlake.streaming import ingest
 from ledgerlake.streaming.ingest import ingest_totals, read_ingest_log, read_silver, start_file_ingest
 
 DDL = ("transaction_id string, account_id string, transaction_timestamp timestamp, mcc_code long, channel string, "
@@ -174,3 +178,19 @@ def test_message_stream_ingests_in_queue_order(spark, scratch):
     }
     keys = sorted(r.transaction_id for r in read_silver(spark, store).collect())
     assert keys == ["k1", "k2", "k3", "k4"]
+
+
+def test_restart_refreshes_gold_that_a_crash_left_out(spark, scratch, monkeypatch):
+    tree, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    _lay(spark, tree, list(FILES)[:1])
+
+    def crash(*_):
+        raise RuntimeError("stopped between silver and gold")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "build_gold", crash)
+        with pytest.raises(StreamingQueryException):
+            _run(spark, tree, store, ckpt, process_existing=True, refresh_gold=True)
+    assert not LayerStore(spark, store).exists("gold")
+    _run(spark, tree, store, ckpt, process_existing=True, refresh_gold=True)
+    assert LayerStore(spark, store).read("gold", "gold_by_channel").agg(F.sum("txn_count")).first()[0] == 3
