@@ -3,8 +3,8 @@
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Each distinct
 value is a protected entity. A word near an entity discloses it as far as knowing the word
 lowers the entity's information content: pointwise mutual information over documents, divided
-by the information content. Words that disclose too much are removed, entities are generalised
-to their kind.
+by the information content. Words that disclose too much are removed from all documents, entities
+are generalised to their kind.
 """
 
 from __future__ import annotations
@@ -80,10 +80,15 @@ def is_valid(kind: str, value: Column) -> Column:
 
 
 def entities(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans``: each document's entities by kind and place, with the text on both sides."""
+    """``row, doc_id, text, spans``: each row's entities by kind and place, with the text on both sides.
+
+    ``row`` numbers the rows anew each time that the plan runs, so store the result before using it twice.
+    """
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", text.alias("text"), *[matches(text, p).alias(k) for k, p in PATTERNS.items()])
-    found = found.select("doc_id", "text", *[places(k).alias(k) for k in PATTERNS])
+    own = ["row", "doc_id", "text"]
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
+    found = rows.select(*own, *[matches(F.col("text"), p).alias(k) for k, p in PATTERNS.items()])
+    found = found.select(*own, *[places(k).alias(k) for k in PATTERNS])
 
     def span(kind: int, x: Column) -> Column:
         before = F.greatest(x["start"] - NEAR, F.lit(0))
@@ -100,62 +105,66 @@ def entities(docs: DataFrame) -> DataFrame:
         matches = F.filter(kind, lambda x: is_valid(kind, x["value"]))
         return F.transform(matches, lambda x: span(KINDS.index(kind), x))
 
-    return found.select("doc_id", F.concat(*map(valid, PATTERNS)).alias("spans"))
+    return found.select(*own, F.concat(*map(valid, PATTERNS)).alias("spans"))
 
 
 def nearby_terms(found: DataFrame) -> DataFrame:
-    """``doc_id, value, context, term, start, end`` for every whole word beside an entity."""
-    each = found.select("doc_id", F.explode("spans").alias("x")).select("doc_id", "x.*")
-    before, after = matches(F.col("before"), rf"(?<=\P{{L}}){TERM}"), matches(F.col("after"), rf"{TERM}(?=\P{{L}})")
-    each = each.withColumns({"words_before": before, "words_after": after})
-    shifted = lambda words, by: F.transform(
-        places(words),
-        lambda w: F.struct((w["start"] + by).alias("start"), (w["end"] + by).alias("end"), w["value"].alias("term")),
-    )
-    words = F.concat(shifted("words_before", F.col("start") - F.length("before")), shifted("words_after", F.col("end")))
-    return each.select("doc_id", "value", F.xxhash64("before", "after").alias("context"), F.explode(words).alias("w")).select(
-        "doc_id", "value", "context", "w.*"
-    )
+    """``row, value, context, term`` for every whole word beside an entity."""
+    each = found.select("row", F.explode("spans").alias("x")).select("row", "x.*")
+    words = lambda side, pattern: F.regexp_extract_all(side, F.lit(pattern), F.lit(0))
+    beside = F.concat(words("before", rf"(?<=\P{{L}}){TERM}"), words("after", rf"{TERM}(?=\P{{L}})"))
+    return each.select("row", "value", F.xxhash64("before", "after").alias("context"), F.explode(F.array_distinct(beside)).alias("term"))
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, near: DataFrame, threshold: float) -> DataFrame:
-    """``value, term`` for words that disclose an entity, by how often both occur in all documents."""
-    total = docs.count()
+def terms(found: DataFrame) -> DataFrame:
+    """``row, term`` for every different word of every text."""
+    return found.select("row", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
+
+
+def disclosing_terms(found: DataFrame, threshold: float) -> DataFrame:
+    """``term`` for words that disclose an entity, by how often both occur in all documents."""
+    total = found.count()
     # Copies share their surroundings, so a document counts as evidence only if it is the first with them.
-    each = near.groupBy("value", "term", "context").agg(F.count_distinct("doc_id").alias("docs"), F.min("doc_id").alias("first"))
-    pairs = each.groupBy("value", "term").agg(F.count_distinct("first").alias("contexts"), F.sum("docs").alias("together"))
-    pairs = stored(pairs.where(F.col("contexts") >= CONTEXTS))
-    holders = found.select("doc_id", F.explode(F.array_distinct(F.col("spans.value"))).alias("value"))
-    holders = holders.groupBy("value").agg(F.count("*").alias("with_value"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
-    words = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    known = pairs.join(holders, "value").join(words, "term")
-    together = F.least("together", "with_value", "with_term")
-    shared = F.log(together * float(total) / F.col("with_value") / F.col("with_term"))
-    return known.where(shared >= threshold * F.log(total / F.col("with_value"))).where(F.col("with_value") < total).select("value", "term")
+    first = nearby_terms(found).groupBy("value", "term", "context").agg(F.min("row").alias("first"))
+    pairs = first.groupBy("value", "term").agg(F.count_distinct("first").alias("contexts")).where(F.col("contexts") >= CONTEXTS)
+    holders = found.select("row", F.explode(F.array_distinct("spans.value")).alias("value"))
+    with_value = holders.groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") < total)
+    with_term = terms(found).groupBy("term").agg(F.count("*").alias("with_term"))
+
+    def discloses(together: Column) -> Column:
+        shared = F.log(together * float(total) / F.col("with_value") / F.col("with_term"))
+        return shared >= threshold * F.log(total / F.col("with_value"))
+
+    # Most pairs would not disclose even if they always occurred together, so only the others are counted.
+    known = pairs.select("value", "term").join(with_value, "value").join(with_term, "term")
+    likely = stored(known.where(discloses(F.least("with_value", "with_term"))))
+    both = terms(found.where(F.size("spans") > 0)).join(likely, "term").join(holders, ["row", "value"])
+    counted = both.groupBy("value", "term", "with_value", "with_term").agg(F.count("*").alias("together"))
+    return counted.where(discloses(F.col("together"))).select("term").distinct()
 
 
 def find(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, spans`` for every row: entities and disclosing words as ``kind, start, end``, in this order.
 
     ``kind`` indexes ``KINDS``; places are code points, ends exclusive. Null and empty texts have no
-    spans. A word counts as disclosing only beside the entity. Rows that share a ``doc_id`` share the
-    words found in any of them. An empty table gives an empty result.
+    spans. A word that discloses an entity is marked wherever it occurs, also inside other entities and
+    in documents without the entity. An empty table gives an empty result.
     """
     found = stored(entities(docs))
-    near = stored(nearby_terms(found))
-    telling = disclosing_terms(docs, found, near, threshold)
-    place = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end")
-    added = near.join(telling, ["value", "term"]).groupBy("doc_id").agg(F.array_sort(F.collect_set(place)).alias("terms"))
+    telling = stored(disclosing_terms(found, threshold))
+    words = found.select("row", matches(F.col("text"), TERM).alias("words")).select("row", F.explode(places("words")).alias("w"))
+    place = F.struct(F.lit(KINDS.index("term")).alias("kind"), F.col("w.start").alias("start"), F.col("w.end").alias("end"))
+    added = words.join(telling, F.col("w.value") == F.col("term")).groupBy("row").agg(F.array_sort(F.collect_list(place)).alias("terms"))
     base = F.transform("spans", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     none = F.array().cast("array<struct<kind: int, start: int, end: int>>")
-    return found.join(added, "doc_id", "left").select("doc_id", F.concat(base, F.coalesce("terms", none)).alias("spans"))
+    return found.join(added, "row", "left").select("doc_id", F.concat(base, F.coalesce("terms", none)).alias("spans"))
 
 
 def sanitise(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents with entities replaced by their kind in brackets and disclosing words removed.
 
-    Of overlapping spans the one that starts first names the kind. ``doc_id`` must be unique.
+    Of overlapping spans the one that starts first names the kind, the longest if several do.
+    ``doc_id`` must be unique.
     """
     names = F.array(*[F.lit("" if k == "term" else f"[{k.upper()}]") for k in KINDS])
 
@@ -167,7 +176,8 @@ def sanitise(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     rest = lambda x: F.concat(F.array_join(x["parts"], ""), F.substring("text", x["at"] + 1, F.length("text")))
-    by_start = F.array_sort(F.transform("spans", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
+    ordered = lambda x: F.struct(x["start"].alias("start"), (-x["end"]).alias("longest"), x["end"].alias("end"), x["kind"].alias("kind"))
+    by_start = F.array_sort(F.transform("spans", ordered))
     spans = find(docs, threshold).select("doc_id", by_start.alias("spans"))
     return docs.join(spans, "doc_id").withColumn("text", F.aggregate("spans", begin, step, rest)).select(*docs.columns)
 

@@ -56,6 +56,17 @@ def test_disclosing_word_is_removed_and_entity_generalised(spark):
     assert [r.text for r in clean[3:]] == texts[3:]
 
 
+def test_disclosing_word_is_removed_from_all_texts(spark):
+    """Beside the address in two documents, far from it in four, and in one without it."""
+    far = " and so on" * 10
+    texts = [f"{a} Quillon wrote to Quillon@mail.example{far} Quillon" for a in ("Once", "Then")]
+    texts += [f"Number {i} Quillon{far} Quillon@mail.example{far}" for i in range(4)] + ["Here is Quillon again"]
+    texts += [f"nothing to see in number {i}" for i in range(60)]
+    clean = pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert not [r.text for r in clean if "Quillon" in r.text]
+    assert all("[EMAIL]" in r.text for r in clean[:6])
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_library(name):
     """Random strings of characters that tokenizers cut at or normalise, and whole sentences."""
