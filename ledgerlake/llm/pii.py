@@ -28,7 +28,7 @@ KINDS = (*PATTERNS, "term")
 #: A part of an IP address, at most 255.
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Characters beside an entity whose words may disclose it, and a word there or anywhere.
-NEAR, TERM = 60, r"\p{L}{4,}+"
+NEAR, TERM = 60, r"\p{L}++"
 #: Share of an entity's information content above which a word discloses it, and documents with different surroundings needed to tell.
 THRESHOLD, CONTEXTS = 0.8, 2
 RUN = 100

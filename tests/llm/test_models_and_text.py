@@ -67,6 +67,15 @@ def test_disclosing_word_is_removed_from_all_texts(spark):
     assert all("[EMAIL]" in r.text for r in clean[:6])
 
 
+@pytest.mark.parametrize("name", ["Lee", "王芳", "Q"])
+def test_short_names_disclose_too(spark, name):
+    texts = [f"{a} {name} wrote to q@mail.example about {b}" for a, b in (("Once", "rent"), ("Then", "tax"), ("Later", "pay"))]
+    texts += [f"nothing to see in number {i}" for i in range(40)]
+    clean = pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert not [r.text for r in clean if name in r.text]
+    assert [r.text for r in clean[3:]] == texts[3:]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_library(name):
     """Random strings of characters that tokenizers cut at or normalise, and whole sentences."""
