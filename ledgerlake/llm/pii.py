@@ -82,13 +82,15 @@ def is_valid(kind: str, value: Column) -> Column:
 def entities(docs: DataFrame) -> DataFrame:
     """``row, doc_id, text, spans``: each row's entities by kind and place, with the text on both sides.
 
+    The text beside an entity has one character more than is near, to tell if a word ends there.
     ``row`` numbers the rows anew each time that the plan runs, so store the result before using it twice.
     """
     text = F.coalesce("text", F.lit(""))
     own = ["row", "doc_id", "text"]
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
     found = rows.select(*own, *[matches(F.col("text"), p).alias(k) for k, p in PATTERNS.items()])
-    found = found.select(*own, *[places(k).alias(k) for k in PATTERNS])
+    # With a space at both ends, the first and last word of a text have a character on either side, too.
+    found = found.select(*own, F.concat(F.lit(" "), "text", F.lit(" ")).alias("spaced"), *[places(k).alias(k) for k in PATTERNS])
 
     def span(kind: int, x: Column) -> Column:
         before = F.greatest(x["start"] - NEAR, F.lit(0))
@@ -97,8 +99,8 @@ def entities(docs: DataFrame) -> DataFrame:
             x["start"].alias("start"),
             x["end"].alias("end"),
             x["value"].alias("value"),
-            F.substring("text", before + 1, x["start"] - before).alias("before"),
-            F.substring("text", x["end"] + 1, F.lit(NEAR)).alias("after"),
+            F.substring("spaced", before + 1, x["start"] - before + 1).alias("before"),
+            F.substring("spaced", x["end"] + 2, F.lit(NEAR + 1)).alias("after"),
         )
 
     def valid(kind: str) -> Column:

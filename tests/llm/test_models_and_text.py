@@ -76,6 +76,13 @@ def test_short_names_disclose_too(spark, name):
     assert [r.text for r in clean[3:]] == texts[3:]
 
 
+@pytest.mark.parametrize("text", ["Quillon <q@mail.example> {}", "{} q@mail.example, Quillon"])
+def test_first_and_last_word_disclose_too(spark, text):
+    texts = [text.format(x) for x in ("rent", "tax", "pay")] + [f"nothing to see in number {i}" for i in range(40)]
+    clean = pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert not [r.text for r in clean if "Quillon" in r.text]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_library(name):
     """Random strings of characters that tokenizers cut at or normalise, and whole sentences."""
