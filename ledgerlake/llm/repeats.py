@@ -6,6 +6,10 @@ to small reference shards: equal windows of words have the same anchor, the leas
 short word sequences in them, and every window is judged in the shard of its anchor. A shard
 streams its text in document order past an automaton of what came before. Only anchors that occur
 more than once are worth a shard, so these are found first.
+
+A passage that much of the corpus shares has different words around it each time, and the windows at
+its edges have its anchors. Their text would outgrow one automaton, so windows of such busy anchors
+are dealt out by their own hashes, and the earliest place of each is found by sorting.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from ledgerlake.llm.suffix_automaton import SuffixAutomaton
 
 #: Words in the sequences that anchors are chosen from, and documents per shard on average.
 GRAM, SHARD = 8, 4000
+#: Places of an anchor up to which one automaton takes their text.
+BUSY = 2000
 ODD, MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 
 
@@ -68,6 +74,27 @@ def segments(hashes, window: int):
     return least[first], first, last - first + 1, leftmost < rightmost
 
 
+def window_hashes(hashes, window: int):
+    """A 64-bit hash of every window of words."""
+    import numpy as np
+
+    n = len(hashes) - window + 1
+    out = np.zeros(n, np.uint64)
+    for k in range(window):
+        out = _mixed(out * np.uint64(ODD) + hashes[k : k + n])
+    return out
+
+
+def _later(ids, first, *keys):
+    """Which places have an earlier one with equal keys."""
+    import numpy as np
+
+    order = np.lexsort((first, ids, *keys))
+    later = np.zeros(len(ids), bool)
+    later[order[1:]] = np.all([k[order[1:]] == k[order[:-1]] for k in keys], axis=0)
+    return later
+
+
 def _rows(parts: dict[int, list], names: list[str]):
     """One row per shard with packed arrays."""
     import numpy as np
@@ -140,17 +167,64 @@ def repeated_anchors(docs: DataFrame, window: int, shards: int) -> DataFrame:
     return found.groupBy("shard").applyInArrow(lambda table: gather(table), "doc_id long, anchors binary")
 
 
-def repeated_windows(docs: DataFrame, anchors: DataFrame, window: int, shards: int) -> DataFrame:
-    """``doc_id, first, n``: runs of windows that also start earlier."""
-    names = ["anchors", "recurs", "ids", "first", "n", "words"]
-    kinds = ("uint64", "bool", "int64", "int64", "int64", "uint32")
+def busy_anchors(anchors: DataFrame, shards: int, most: int):
+    """The anchors with more than ``most`` places, in an array."""
+    import numpy as np
+
+    def count(batches: Iterator) -> Iterator:
+        for batch in batches:
+            found, times = np.unique(np.frombuffer(b"".join(batch["anchors"].to_pylist()), np.uint64), return_counts=True)
+            parts = _by_shard((found % np.uint64(shards)).astype(np.int64), found, times)
+            yield _rows({k: [v] for k, v in parts.items()}, ["anchors", "times"])
+
+    def total(table):
+        import pyarrow as pa
+
+        found, times = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("anchors", np.uint64), ("times", np.int64)))
+        found, own = np.unique(found, return_inverse=True)
+        return pa.table({"anchors": [found[np.bincount(own, times) > most].tobytes()]})
+
+    counted = anchors.select("anchors").mapInArrow(count, "shard long, anchors binary, times binary")
+    rows = counted.groupBy("shard").applyInArrow(lambda table: total(table), "anchors binary").collect()
+    return np.frombuffer(b"".join(bytes(r["anchors"]) for r in rows), np.uint64)
+
+
+NAMES = ["anchors", "recurs", "ids", "first", "n", "words"]
+
+
+def routed(docs: DataFrame, anchors: DataFrame, window: int, shards: int, most: int) -> DataFrame:
+    """Packed places by ``shard``, with what it takes to judge them.
+
+    Shards from 0 get the text of segments, those from ``shards`` the hashes of single windows with busy
+    anchors, and negative ones places that are known to be repeats.
+    """
+    crowded = docs.sparkSession.sparkContext.broadcast(busy_anchors(anchors, shards, most))
+
+    def singles(found: list) -> Iterator:
+        """Of equal windows the first goes to its shard; the others are repeats already."""
+        import numpy as np
+
+        own, keys, ids, first = map(np.concatenate, zip(*found))
+        later = _later(ids, first, own, keys)
+        new = ~later
+        shard = shards + (keys[new] % np.uint64(shards)).astype(np.int64)
+        one = np.ones(new.sum(), np.int64)
+        yield _by_shard(shard, own[new], one.astype(bool), ids[new], first[new], one, keys[new])
+        ids, first = ids[later], first[later]
+        starts = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (first[1:] != first[:-1] + 1)))[: len(ids)])
+        n = np.diff(np.append(starts, len(ids)))
+        ids, first, none = ids[starts], first[starts], np.zeros(len(starts), np.uint64)
+        # Repeats carry no text.
+        parts = _by_shard(-1 - ids % shards, none, none.astype(bool), ids, first, n)
+        yield {k: (*v, none[:0]) for k, v in parts.items()}
 
     def route(batches: Iterator) -> Iterator:
         import numpy as np
 
-        hasher = Hasher()
+        hasher, busy = Hasher(), crowded.value
         for batch in (part for whole in batches for part in slices(whole, most_bytes=4_000_000)):
             parts: dict[int, list] = {}
+            single = []
             seen: dict[bytes, tuple] = {}
             for at in np.argsort(batch["doc_id"].to_numpy(), kind="stable"):
                 doc_id, words = batch["doc_id"][at].as_py(), batch["text"][at].as_py().encode().split()
@@ -159,28 +233,46 @@ def repeated_windows(docs: DataFrame, anchors: DataFrame, window: int, shards: i
                 hashes = hasher(words)
                 own, first, n, recurs = segments(hashes, window)
                 wanted = np.frombuffer(batch["anchors"][at].as_py(), np.uint64)
+                shared, many = np.isin(own, wanted), np.isin(own, busy)
+                if many.any():
+                    at_busy = np.flatnonzero(np.repeat(many, n))
+                    keys = window_hashes(hashes, window)[at_busy]
+                    single.append((np.repeat(own, n)[at_busy], keys, np.full(len(keys), doc_id), at_busy))
                 hashes = (hashes >> np.uint64(32)).astype(np.uint32)
-                for i in np.flatnonzero(np.isin(own, wanted)).tolist():
+                for i in np.flatnonzero(shared & ~many).tolist():
                     text = hashes[first[i] : first[i] + n[i] + window - 1]
                     # Of equal segments the first goes to the shard; the others are repeats already.
                     known = seen.setdefault(text.tobytes(), (doc_id, i)) != (doc_id, i)
                     shard = -1 - doc_id % shards if known else int(own[i] % np.uint64(shards))
                     row = (*(x[i : i + 1] for x in (own, recurs)), np.array([doc_id]), *(x[i : i + 1] for x in (first, n)), text[: 0 if known else None])
                     parts.setdefault(shard, []).append(row)
-            yield _rows(parts, names)
+            yield _rows(parts, NAMES)
+            for found in singles(single) if single else ():
+                yield _rows({k: [v] for k, v in found.items()}, NAMES)
+
+    packed = ", ".join(["shard long", *(f"{c} binary" for c in NAMES)])
+    return docs.join(anchors, "doc_id").select("doc_id", "text", "anchors").mapInArrow(route, packed)
+
+
+def repeated_windows(docs: DataFrame, anchors: DataFrame, window: int, shards: int, most: int) -> DataFrame:
+    """``doc_id, first, n``: runs of windows that also start earlier."""
+    kinds = ("uint64", "bool", "int64", "int64", "int64", "uint32")
 
     def judge(key, table):
         import numpy as np
         import pyarrow as pa
 
-        columns = [np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in zip(names, kinds)]
-        found = _repeats_in_shard(*columns, window) if key[0].as_py() >= 0 else columns[2:5]
+        shard = key[0].as_py()
+        columns = [np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in zip(NAMES, kinds)]
+        own, _, ids, first, n, words = columns
+        if shard >= shards:
+            later = _later(ids, first, own, words.view(np.uint64))
+            found = ids[later], first[later], n[later]
+        else:
+            found = _repeats_in_shard(*columns, window) if shard >= 0 else (ids, first, n)
         return pa.table(dict(zip(("doc_id", "first", "n"), map(pa.array, found))))
 
-    packed = ", ".join(["shard long", *(f"{c} binary" for c in names)])
-    return docs.join(anchors, "doc_id").select("doc_id", "text", "anchors").mapInArrow(route, packed).groupBy("shard").applyInArrow(
-        judge, "doc_id long, first long, n long"
-    )
+    return routed(docs, anchors, window, shards, most).groupBy("shard").applyInArrow(judge, "doc_id long, first long, n long")
 
 
 def _repeats_in_shard(anchors, recurs, ids, first, n, words, window: int):
@@ -209,18 +301,19 @@ def _repeats_in_shard(anchors, recurs, ids, first, n, words, window: int):
     return np.array(found, np.int64).reshape(-1, 3).T
 
 
-def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, most: int = BUSY) -> DataFrame:
     """``doc_id, kept, n_words, n_removed`` for every row; ``kept`` has the words left, joined by spaces.
 
     A word goes if a run of ``window`` words around it also starts earlier: in a document with a
     smaller ``doc_id``, or further ahead in its own. Null and shorter texts lose nothing, nor do rows
     without a ``doc_id``. ``doc_id`` must be unique: rows that share one lose each other's places too.
+    ``most`` is how many places of an anchor go to one automaton; the result is the same for any.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = docs.where("doc_id is not null and text is not null")
     shards = 1 + docs.count() // SHARD
     anchors = stored(repeated_anchors(known, window, shards))
-    runs = stored(repeated_windows(known, anchors, window, shards))
+    runs = stored(repeated_windows(known, anchors, window, shards, most))
     gone = runs.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("first").alias("first"), F.collect_list("n").alias("n"))
 
     def remove(batches: Iterator) -> Iterator:

@@ -87,7 +87,8 @@ def test_automaton_matches_equal_brute_force():
         before.append(s)
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("most", [0, 8, repeats.BUSY])
+def test_repeats_equal_brute_force(spark, most):
     rng = random.Random(5)
     passage = [f"p{i}" for i in range(30)]
     texts = [None, "", "short text", "a b c d e " * 9, "x " * 25]
@@ -96,7 +97,7 @@ def test_repeats_equal_brute_force(spark):
         at = rng.randint(0, len(words))
         texts.append(" ".join(words[:at] + passage[rng.randint(0, 12) :] + words[at:]))
     texts += texts[5:12]
-    got = {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in repeats.remove_repeats(frame(spark, texts)).collect()}
+    got = {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in repeats.remove_repeats(frame(spark, texts), most=most).collect()}
     seen = set()
     for i, text in enumerate(texts):
         words = (text or "").split()
@@ -108,6 +109,17 @@ def test_repeats_equal_brute_force(spark):
         assert got[i] == (" ".join(w for k, w in enumerate(words) if k not in gone), len(words), len(gone))
 
 
+def test_edges_of_a_common_passage_are_spread(spark):
+    """Every text has the passage with other words around it."""
+    around = lambda i, side: " ".join(f"{side}{i}w{k}" for k in range(25))
+    passage = " ".join(f"p{k}" for k in range(30))
+    docs = frame(spark, [f"{around(i, 'a')} {passage} {around(i, 'b')}" for i in range(400)]).select("doc_id", "text")
+    anchors = repeats.stored(repeats.repeated_anchors(docs, 20, 16))
+    sent = repeats.routed(docs, anchors, 20, 16, most=100).where("shard >= 0")
+    places = [r.n for r in sent.groupBy("shard").agg((F.sum(F.length("ids")) / 8).alias("n")).collect()]
+    assert sum(places) > 400 and max(places) < 0.2 * sum(places)
+
+
 def test_exact_duplicates_digest(spark, data_dir):
     rows = exact_dedup.exact_duplicates(spark, f"{data_dir}/sf0.001").collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()}
