@@ -35,7 +35,7 @@ RUN = 100
 SPAN = "struct<start: int, end: int, value: string>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Every match as ``hit``, with the text since the match before as ``gap``."""
     zipped = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit")
@@ -154,9 +154,12 @@ def find(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     found = stored(entities(docs))
     telling = stored(disclosing_terms(found, threshold))
-    words = found.select("row", matches(F.col("text"), TERM).alias("words")).select("row", F.explode(places("words")).alias("w"))
-    place = F.struct(F.lit(KINDS.index("term")).alias("kind"), F.col("w.start").alias("start"), F.col("w.end").alias("end"))
-    added = words.join(telling, F.col("w.value") == F.col("term")).groupBy("row").agg(F.array_sort(F.collect_list(place)).alias("terms"))
+    own = stored(terms(found).join(telling, "term").groupBy("row").agg(F.concat_ws("|", F.collect_list("term")).alias("own")))
+    # Words are letters only, so they stand for themselves in a pattern.
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), "own", F.lit(r")(?!\p{L})"))
+    added = found.select("row", "text").join(own, "row").select("row", matches(F.col("text"), pattern).alias("words"))
+    place = lambda w: F.struct(F.lit(KINDS.index("term")).alias("kind"), w["start"].alias("start"), w["end"].alias("end"))
+    added = added.select("row", F.transform(places("words"), place).alias("terms"))
     base = F.transform("spans", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     none = F.array().cast("array<struct<kind: int, start: int, end: int>>")
     return found.join(added, "row", "left").select("doc_id", F.concat(base, F.coalesce("terms", none)).alias("spans"))
