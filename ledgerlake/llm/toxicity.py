@@ -75,6 +75,13 @@ def document_features(marks, counts):
     return out
 
 
+def probability(marks, counts, weights):
+    """Per document, how likely it is toxic."""
+    import numpy as np
+
+    return 1 / (1 + np.exp(-np.clip(document_features(marks, counts) @ weights, -30, 30)))
+
+
 def logistic(x, y, rounds: int = 25, ridge: float = 0.1):
     """Weights of a ridge-penalised logistic regression by Newton steps."""
     import numpy as np
@@ -141,7 +148,7 @@ def tag(docs: DataFrame, labels: DataFrame) -> DataFrame:
             texts = batch["text"].to_pylist()
             x, first, counts = features(texts, evidence)
             marks = chain.marginals(x, first)
-            score = 1 / (1 + np.exp(-np.clip(document_features(marks, counts) @ weights, -30, 30)))
+            score = probability(marks, counts, weights)
             ends = np.cumsum(counts)
             toxic = marks > 0.5
             spans = []
@@ -157,9 +164,18 @@ def tag(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that score under 0.5 for toxicity, columns unchanged; rows without a ``doc_id`` stay."""
-    toxic = tag(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("score >= 0.5")
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that score under 0.5 for toxicity, columns unchanged; each row goes by its own text."""
+    model = spark.sparkContext.broadcast(fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        evidence, chain, weights = model.value
+        for batch in (part for whole in batches for part in slices(whole)):
+            x, first, counts = features(batch["text"].to_pylist(), evidence)
+            yield batch.filter(pa.array(probability(chain.marginals(x, first), counts, weights) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,6 +24,15 @@ def test_scores_agree_with_held_out_labels(spark, data_dir, job, label):
     assert (found["predicted"] == found[label]).mean() >= 0.93
 
 
+def test_toxic_rows_go_without_an_id_too(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    kept = toxicity.keep_clean(spark, docs.unionByName(nameless), root)
+    with_id, all_rows = kept.agg(F.count("doc_id"), F.count("*")).first()
+    assert kept.columns == docs.columns and 0 < with_id < docs.count() and all_rows == 2 * with_id
+
+
 ODD_TEXTS = [
     None, "", "a@b.c_d@e.f x@y", "1.2.3.4.5.6.7.8 256.1.1.1 01.002.3.255", "é😀 a@b.de 4111 1111 1111 1111-", "9" * 30_000,
     "+1 (234) 567-8901 +12", "a@b.co@c.org", "x" * 50_000 + "@", "4111-1111-1111-1111 4111-1111-1111-1112", "u@a.b. +49 30 1234567. ",
