@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 from unicodedata import normalize
@@ -22,15 +23,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 #: Unicode white space, and what byte-level and word-end tokenizers treat on its own: an ending after an
 #: apostrophe, letters, digits, or signs.
-BLANK = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SIGNS = rf"[^{BLANK}\p{{L}}\p{{N}}\x01]+"
 ENDING = "'(?:s|t|re|ve|m|ll|d)"
 
 
+def whole_texts(strings: list[str]) -> str:
+    """A pattern for texts that hold one of ``strings`` and are encoded without being cut first."""
+    return "|".join(re.escape(string) for string in strings)
+
+
 class TextEncoder:
-    """Encodes texts exactly as the tokenizer does, without special tokens.
+    """Encodes texts exactly as the tokenizer does, adding no special tokens.
 
-    Texts are cut where the tokenizer cuts them before it looks for tokens. Parts not met lately go to
+    A special token's own string in a text gives that token. Texts are cut where the tokenizer cuts them before it looks for tokens. Parts not met lately go to
     the tokenizer together, set apart by a mark that is one token; a text's ids are those of its parts.
     """
 
@@ -38,9 +44,10 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True  # their strings in a text are ordinary text
         self.size = self.library.get_vocab_size()
         self.keeps_blanks = bool(self._ids("\x0b").size)
+        # In lower case the dotted letter gains a sign, which could join the next part.
+        self.whole = whole_texts([CUT, "İ", *(token.content for token in self.library.get_added_tokens_decoder().values())])
         self.mark = "\x0b" if self.keeps_blanks else "\x0b\x01\x0b"
         (self.mark_id,) = self._ids(self.mark)
         self.known: dict[str, bytes] = {}
@@ -85,8 +92,7 @@ class TextEncoder:
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        # In lower case this letter gains a sign, which could join the next part.
-        whole = pc.match_substring_regex(texts, f"[{CUT}İ]").to_pylist()
+        whole = pc.match_substring_regex(texts, self.whole).to_pylist()
         parts = pc.split_pattern(self._cut(texts), CUT)
         coded = parts.flatten().dictionary_encode()
         distinct = coded.dictionary if self.keeps_blanks else pc.ascii_ltrim_whitespace(coded.dictionary)
