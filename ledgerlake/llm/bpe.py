@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.bpe_automaton import TokenAutomaton
+from ledgerlake.llm.bpe_automaton import TokenAutomaton, spelt
 from ledgerlake.llm.scratch import slices
 from ledgerlake.llm.tokens import BLANK, CUT, ENDING, TextEncoder, tokenizer_file, whole_texts
 
@@ -26,17 +27,22 @@ class AutomatonEncoder(TextEncoder):
 
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
-        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["model"]["merges"]]
-        self.automaton = TokenAutomaton(model["model"]["vocab"], merges)
+        self.model = model["model"]
         self.special = {token["content"]: token["id"] for token in model["added_tokens"]}
         self.keeps_blanks = True
         self.whole = whole_texts([CUT, *self.special])
         self.words = regex.compile(PART)
         self.apart = regex.compile(f"({whole_texts(list(self.special))})") if self.special else None
         self.known: dict[str, bytes] = {}
-        labels = self.automaton.labels | {i: string.encode() for string, i in self.special.items()}
+        labels = spelt(self.model["vocab"]) | {i: string.encode() for string, i in self.special.items()}
         self.labels = pa.array([labels.get(i, b"") for i in range(max(labels) + 1)], pa.large_binary())
 
+    @cached_property
+    def automaton(self) -> TokenAutomaton:
+        """Compiled when first needed, as decoding needs only the labels."""
+        merges = (m if isinstance(m, list) else m.split(" ") for m in self.model["merges"])
+        return TokenAutomaton(self.model["vocab"], merges)
+
     def _ids(self, text: str):
         import numpy as np
 
@@ -45,20 +51,19 @@ class AutomatonEncoder(TextEncoder):
             if stretch in self.special:
                 ids.append(self.special[stretch])
             else:
-                ids += (i for word in self.words.findall(stretch) for i in self.automaton.encode(word.encode()))
+                ids += (i for word in self.automaton.encode([w.encode() for w in self.words.findall(stretch)]) for i in word)
         return np.array(ids, np.uint32)
 
     def _learn(self, parts: list[str]) -> None:
-        import numpy as np
-
-        encode = self.automaton.encode
-        self.known.update((part, np.array(encode(part.encode()), np.uint32).tobytes()) for part in parts)
+        parts = sorted(parts)
+        words = self.automaton.encode([part.encode() for part in parts])
+        self.known.update((part, array("I", ids).tobytes()) for part, ids in zip(parts, words))
 
     def decode(self, ids) -> list[str]:
         """The texts that lists of ids spell, in an Arrow column; bytes that are no UTF-8 become U+FFFD."""
-        spelt = self.labels.take(ids.flatten())
-        places = memoryview(spelt.buffers()[1]).cast("q")
-        data = memoryview(spelt.buffers()[2] or b"")
+        joined = self.labels.take(ids.flatten())
+        places = memoryview(joined.buffers()[1]).cast("q")
+        data = memoryview(joined.buffers()[2] or b"")
         ends = [places[n - ids.offsets[0].as_py()] for n in ids.offsets.to_pylist()]
         return [str(data[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
