@@ -21,11 +21,13 @@ def _day(ts: str = "transaction_timestamp") -> Column:
 
 
 def total(amount: str = "amount") -> Column:
-    """Sum that no order of the rows changes: exact in decimals, but for amounts too large for them."""
+    """Sum of the non-NULL amounts, the same in any order of the rows where decimals hold all of them.
+
+    Amounts with more than eight decimal places, or too large for decimals, are summed as they are.
+    """
     exact = F.col(amount).try_cast("decimal(38,8)")
-    rest = F.sum(F.when(exact.isNull(), F.col(amount)))
-    total = F.try_sum(exact).cast("double")
-    return F.when(rest.isNull(), total).when(total.isNull(), rest).otherwise(total + rest)
+    changed = F.col(amount).isNotNull() & ~F.coalesce(exact.cast("double") == F.col(amount), F.lit(False))
+    return F.coalesce(F.when(F.count_if(changed) == 0, F.try_sum(exact).cast("double")), F.sum(amount))
 
 
 def _avg(amount: str = "amount") -> Column:

@@ -5,7 +5,8 @@ tables (see ``ledgerlake.sources.landed``) and returns a DataFrame. Jobs that
 store layers write them to a folder of the session's store that depends only on
 the job and the root (``ledgerlake.session.job_folder``), as a new version that
 replaces the one before, and return what they read back. Silver and gold of the
-warehouse profile are in ``layers(spark, root)``.
+warehouse profile are in ``layers(spark, root)``: ``read("silver")``, and
+``read("gold", "gold_daily")`` for each gold table.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from ledgerlake.operators.upsert import merge_outcomes, stage_batch, upsert
 from ledgerlake.plans import standalone as standalone_job
 from ledgerlake.plans import warehouse as warehouse_job
 from ledgerlake.plans.tables import LayerStore
-from ledgerlake.schema import GOLD_TABLES, KEY, SOURCE, TXN_COLUMNS, TXN_SCHEMA
+from ledgerlake.schema import BRONZE_SCHEMA, GOLD_TABLES, KEY, SOURCE, TXN_COLUMNS, TXN_SCHEMA
 from ledgerlake.session import job_folder, prepare
 from ledgerlake.sources import delimited, jdbc, landed
 
@@ -44,7 +45,7 @@ def _store(spark: SparkSession, job: str, root: str) -> LayerStore:
 
 
 def layers(spark: SparkSession, root: str, profile: str = "warehouse") -> LayerStore:
-    """The stored silver and gold of a profile; gold tables are read by name."""
+    """The stored silver and gold of a profile."""
     return _store(spark, profile, root)
 
 
@@ -135,13 +136,12 @@ def upsert_outcomes_last_file(spark: SparkSession, root: str) -> DataFrame:
 def stage_bronze_batch(spark: SparkSession, root: str) -> DataFrame:
     """Stage the last file as bronze: its in-file-deduplicated rows stamped with one load time.
 
-    Bronze is replaced for every batch, so it holds only this file's keys.
+    Bronze is cleared for every batch, so it holds only this file's keys.
     """
     _, _, batch, _ = _last_file_split(spark, root)
-    store = _store(spark, "bronze", root)
-    stamped = stage_batch(batch).withColumn("loaded_at", F.current_timestamp())
-    store.write("bronze", stamped, mode="replace")
-    return store.read("bronze")
+    path = f"{job_folder(spark, 'bronze', root)}/bronze"
+    stage_batch(batch).withColumn("loaded_at", F.current_timestamp()).write.mode("overwrite").parquet(path)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(path)
 
 
 def superseded_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -230,9 +230,8 @@ def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_gold(store: LayerStore, name: str, table: DataFrame) -> DataFrame:
-    """Store one gold table and read it back, as one partition so that its rows keep their order."""
-    store.write(name, table.coalesce(1))
-    return store.read(name)
+    """Store one of the six gold tables and read it back, as one partition so that its rows keep their order."""
+    return store.write_member("gold", name, table.coalesce(1))
 
 
 def _gold(name: str):
@@ -339,9 +338,13 @@ def warehouse_batch_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the six gold tables from stored silver alone and report their row counts."""
-    store = _store(spark, "warehouse", root)
-    warehouse_job.build_silver_layer(store, landed.raw_rows(spark, root))
+    """Rebuild the six gold tables from stored silver alone and report their row counts.
+
+    Silver is left as it is; only where none is stored yet, it is built first.
+    """
+    store = layers(spark, root)
+    if not store.exists("silver"):
+        warehouse_job.build_silver_layer(store, landed.raw_rows(spark, root))
     return warehouse_job.run(spark, None, store, layers=("gold",))
 
 
@@ -389,16 +392,16 @@ def jdbc_publish_silver(spark: SparkSession, root: str, url: str | None = None)
 
 def sql_over_layers(spark: SparkSession, root: str, sql: str | None = None, args: dict | None = None
                     ) -> DataFrame:
-    """Run a user SQL text against views bronze, silver and the warehouse gold tables.
+    """Run a user SQL text, or a query of ``layers_sql.NAMED_QUERIES`` by name, against bronze, silver and gold views.
 
     With no text, runs the named query ``channel_day_volume`` for channel 'UPI'.
     """
-    from ledgerlake.plans.layers_sql import NAMED_QUERIES, register_layers
+    from ledgerlake.plans.layers_sql import register_layers, run_sql
 
     register_layers(spark, landed.raw_rows(spark, root))
     if sql is None:
-        sql, args = NAMED_QUERIES["channel_day_volume"], {"channel": "UPI"}
-    return spark.sql(sql, args=args)
+        sql, args = "channel_day_volume", {"channel": "UPI"}
+    return run_sql(spark, sql, args)
 
 
 def message_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -432,7 +435,6 @@ def account_risk_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-
 # ---- added reports -------------------------------------------------------------------
 
 

@@ -1,12 +1,12 @@
-"""Versioned layer storage on plain Parquet.
-
-Parquet has no transactions, so each write of a layer goes to a new version
-folder, and a ``_COMMITTED`` marker created after the data is complete makes
-it visible. Readers take the highest committed version, so they see either
-the old or the new layer, never a half-written one. A group of tables (the
-six gold tables) shares one version folder and one marker, so they are
-replaced together. All file-system calls go through Hadoop's FileSystem API,
-so the store works on any shared storage the cluster can reach.
+"""Layer storage on plain Parquet: whole tables that are replaced at once, and tables that only grow.
+
+Parquet has no transactions, so a layer has two places. A write overwrites the place that is not
+in use and then marks it with the next version number; readers take the marked place with the
+highest one. They see the old or the new layer, never a half-written one, and a reader of the
+layer before a write finishes undisturbed. No more than one former version stays on disk, until the
+next write. A group of tables (the six gold tables) shares its places and marks, so its tables are
+replaced together. All file-system calls go through Hadoop's FileSystem API, so the store works on
+any shared storage the cluster can reach.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
+PLACES = ("a", "b")
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -25,6 +26,7 @@ class LayerStore:
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
+        self._text = jvm.org.apache.commons.io.IOUtils
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         # Rows written by this store object, per table ("name" or "name/member").
         self.written_rows: dict[str, int] = {}
@@ -39,56 +41,51 @@ class LayerStore:
     def _exists(self, path: str) -> bool:
         return self._fs.exists(self._Path(path))
 
-    def _touch(self, path: str) -> None:
-        self._fs.create(self._Path(path), True).close()
-
-    def _version_numbers(self, name: str, committed_only: bool) -> list[int]:
-        folder = f"{self.root}/{name}"
-        if not self._exists(folder):
-            return []
-        out = []
-        for status in self._fs.listStatus(self._Path(folder)):
-            m = _VERSION.match(status.getPath().getName())
-            if not m:
-                continue
-            if committed_only and not self._exists(f"{folder}/{m.group(0)}/{MARKER}"):
-                continue
-            out.append(int(m.group(1)))
-        return sorted(out)
+    def _mark(self, folder: str, version: int | None) -> None:
+        """Name the version that ``folder`` holds; None while it is being written."""
+        out = self._fs.create(self._Path(f"{folder}/{MARKER}"), True)
+        try:
+            out.write(bytearray("" if version is None else str(version), "utf-8"))
+        finally:
+            out.close()
+
+    def _marked(self, folder: str) -> int | None:
+        path = f"{folder}/{MARKER}"
+        if not self._exists(path):
+            return None
+        stream = self._fs.open(self._Path(path))
+        try:
+            return int(self._text.toString(stream, "UTF-8") or 0) or None
+        finally:
+            stream.close()
 
-    def version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v={version:08d}"
+    # ---- layers that are replaced as a whole -------------------------------
 
-    # ---- reading ------------------------------------------------------------
+    def place(self, name: str) -> tuple[int, str] | None:
+        """Version and folder of the current layer, or None."""
+        folders = [f"{self.root}/{name}/{place}" for place in PLACES]
+        return max(((version, f) for f in folders if (version := self._marked(f))), default=None)
 
     def current_version(self, name: str) -> int | None:
-        versions = self._version_numbers(name, committed_only=True)
-        return versions[-1] if versions else None
+        current = self.place(name)
+        return current and current[0]
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+        return self.place(name) is not None
 
-    def current_path(self, name: str, member: str | None = None) -> str | None:
-        v = self.current_version(name)
-        if v is None:
-            return None
-        path = self.version_path(name, v)
-        return f"{path}/{member}" if member else path
+    def is_committed(self, name: str, version: int) -> bool:
+        return version <= (self.current_version(name) or 0)
 
     def read(self, name: str, member: str | None = None) -> DataFrame:
-        path = self.current_path(name, member)
-        if path is None:
+        current = self.place(name)
+        if current is None:
             raise FileNotFoundError(f"layer {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def is_committed(self, name: str, version: int) -> bool:
-        return self._exists(f"{self.version_path(name, version)}/{MARKER}")
-
-    # ---- writing ------------------------------------------------------------
+        return self.spark.read.parquet(f"{current[1]}/{member}" if member else current[1])
 
-    def _next_version(self, name: str) -> int:
-        versions = self._version_numbers(name, committed_only=False)
-        return (versions[-1] + 1) if versions else 1
+    def _next_place(self, name: str, version: int | None) -> tuple[int, str]:
+        current = self.place(name)
+        free = next(p for p in PLACES if current is None or not current[1].endswith(f"/{p}"))
+        return version or (current[0] if current else 0) + 1, f"{self.root}/{name}/{free}"
 
     def write(self, name: str, df: DataFrame, mode: str = "replace", version: int | None = None) -> str | None:
         """Store ``df`` as layer ``name``.
@@ -101,21 +98,49 @@ class LayerStore:
             raise ValueError(f"mode must be 'replace' or 'ignore', not {mode!r}")
         if mode == "ignore" and self.exists(name):
             return None
-        v = self._next_version(name) if version is None else version
-        path = self.version_path(name, v)
+        version, path = self._next_place(name, version)
         self._write_counted(df, path, name)
-        self._touch(f"{path}/{MARKER}")
+        self._mark(path, version)
         return path
 
     def write_group(self, name: str, tables: dict[str, DataFrame], version: int | None = None) -> str:
         """Store several tables as one version of group ``name``; all become visible together."""
-        v = self._next_version(name) if version is None else version
-        path = self.version_path(name, v)
+        version, path = self._next_place(name, version)
+        self._mark(path, None)
         for member, df in tables.items():
             self._write_counted(df, f"{path}/{member}", f"{name}/{member}")
-        self._touch(f"{path}/{MARKER}")
+        self._mark(path, version)
         return path
 
+    def write_member(self, name: str, member: str, df: DataFrame) -> DataFrame:
+        """Replace one table of a group, keep the others, and return it as stored."""
+        current = self.place(name)
+        kept = {}
+        if current:
+            names = [status.getPath().getName() for status in self._fs.listStatus(self._Path(current[1]))]
+            kept = {n: self.read(name, n).coalesce(1) for n in names if not n.startswith("_") and n != member}
+        self.write_group(name, {**kept, member: df})
+        return self.read(name, member)
+
+    # ---- tables that only grow ----------------------------------------------
+
+    def version_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v={version:08d}"
+
+    def write_version(self, name: str, df: DataFrame, version: int) -> None:
+        """Store ``df`` beside the other versions of ``name``; writing a version again is idempotent."""
+        path = self.version_path(name, version)
+        self._write_counted(df, path, name)
+        self._mark(path, version)
+
+    def versions(self, name: str) -> list[int]:
+        """The committed versions of ``name``, in order."""
+        folder = f"{self.root}/{name}"
+        if not self._exists(folder):
+            return []
+        found = [_VERSION.match(status.getPath().getName()) for status in self._fs.listStatus(self._Path(folder))]
+        return sorted(int(m.group(1)) for m in found if m and self._marked(f"{folder}/{m.group(0)}"))
+
     def append(self, name: str, df: DataFrame, part: str) -> str:
         """Write ``df`` as part ``part`` of an append-only table; rewriting a part is idempotent."""
         path = f"{self.root}/{name}/part={part}"
@@ -160,10 +185,10 @@ class MergeOnReadLayer:
 
     def live_deltas(self) -> list[int]:
         base = self.base_version()
-        return [v for v in self.store._version_numbers(self.delta, committed_only=True) if v > base]
+        return [v for v in self.store.versions(self.delta) if v > base]
 
     def is_committed(self, version: int) -> bool:
-        return version <= self.base_version() or self.store.is_committed(self.delta, version)
+        return version <= self.base_version() or version in self.store.versions(self.delta)
 
     def _versioned(self) -> DataFrame:
         from pyspark.sql import functions as F
@@ -203,8 +228,7 @@ class MergeOnReadLayer:
         from pyspark.sql import functions as F
 
         cols = [f.name for f in self.schema.fields]
-        self.store.write(self.delta, changed.select(*cols, F.lit(version).cast("long").alias(self.VERSION_COL)),
-                         version=version)
+        self.store.write_version(self.delta, changed.select(*cols, F.lit(version).cast("long").alias(self.VERSION_COL)), version)
 
     def compact(self) -> int:
         """Fold all live deltas into a new base; return the base version."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ STORE_CONF = "ledgerlake.store.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC so calendar days are UTC days, keep AQE on, read nanosecond times.
+    """Pin the session to UTC so calendar days are UTC days, keep AQE on, read nanosecond times and repeated JSON keys.
 
     Every job calls this, including on sessions handed in by a caller, because
     ``to_date`` of an instant follows the session time zone.
@@ -19,6 +20,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     # Nanosecond Parquet timestamps (common in pandas output) read as epoch
     # nanoseconds instead of failing the scan; conform turns them into instants.
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    # Valid JSON may repeat a key; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
@@ -40,5 +43,6 @@ def store_root(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str, root: str) -> str:
     """The folder where ``job`` stores what it makes of the data under ``root``, the same in every run."""
-    name = re.sub(r"[^A-Za-z0-9.]+", "_", root.rstrip("/")).strip("_")
-    return f"{store_root(spark)}/{job}/{name}"
+    root = root.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9.]+", "_", root).strip("_")
+    return f"{store_root(spark)}/{job}/{name}_{hashlib.sha256(root.encode()).hexdigest()[:12]}"

@@ -17,9 +17,10 @@ from ledgerlake.sources.sizing import broadcast_if_small
 def classify(messages: DataFrame, listing: DataFrame, body: str = "body") -> DataFrame:
     """Add ``outcome`` ('file', 'missing_file', 'unknown_type', 'bad_json', 'other_error') and ``file_path``."""
     v = F.try_parse_json(F.col(body))
-    # The parser stops after the first value. In brackets, text after it is an error or a second element.
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
-    bad = v.isNull() | alone.isNull() | F.try_variant_get(alone, "$[1]", "variant").isNotNull()
+    # The parser stops after the first value. Text after it can pass for the end of a list or of an object, not of both.
+    wrapped = [F.try_parse_json(F.concat(F.lit(a), F.col(body), F.lit(b))) for a, b in (("[", "]"), ('{"":', "}"))]
+    second = F.try_variant_get(wrapped[0], "$[1]", "variant")
+    bad = v.isNull() | wrapped[0].isNull() | wrapped[1].isNull() | second.isNotNull()
     kind = F.schema_of_variant(v)
     type_v = F.try_variant_get(v, "$.type", "variant")
     path_v = F.try_variant_get(v, "$.path", "variant")

@@ -171,3 +171,13 @@ def test_standalone_orders_match_builders(raw):
     for name, build in STANDALONE.items():
         built = build(s)
         assert rows(in_order(built, STANDALONE_ORDER[name])) == rows(built), name
+
+
+def test_totals_keep_every_amount(spark):
+    from ledgerlake.operators.gold import total
+
+    amounts = {"huge": [6e29, 6e29], "mixed": [6e29, 6e29, 2e30], "tiny": [1e-9, 2e-9], "cents": [0.1] * 10, "none": [None], "part": [1.5, None]}
+    df = spark.createDataFrame([(k, a) for k, v in amounts.items() for a in v], "k string, amount double")
+    got = {r.k: r.t for r in df.groupBy("k").agg(total().alias("t")).collect()}
+    assert got["cents"] == 1.0 and got["none"] is None and got["part"] == 1.5
+    assert [got[k] for k in ("huge", "mixed", "tiny")] == pytest.approx([1.2e30, 3.2e30, 3e-9], rel=1e-15)

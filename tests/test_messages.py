@@ -1,6 +1,7 @@
 """File-notification messages: validation outcomes and queue-ordered ingest."""
 
 from ledgerlake.operators.ingest import ingest_log, ingested_silver, message_results
+from ledgerlake.session import prepare
 from ledgerlake.sources.messages import classify
 
 # Made-up queue messages and file listing for the test.
@@ -18,10 +19,15 @@ MESSAGES = [
     (11, '{"type": "file", "path": "/l/pa'),
     (12, "null"),
     (13, '{"type":"file","path":"/l/part_0002.parquet"}'),
+    (14, '{"type":"file","path":"/l/part_0001.parquet"}]'),
+    (15, '{"type":"file","path":"/l/part_0001.parquet"}}'),
+    (16, '{"type":"ping","type":"file","path":"/l/part_0001.parquet"} '),
+    (17, '{"type":"file"},{"path":"/l/part_0001.parquet"}'),
+    (18, ""),
 ]
 WANT = {1: "file", 2: "file", 3: "missing_file", 4: "unknown_type", 5: "unknown_type", 6: "bad_json",
         7: "other_error", 8: "other_error", 9: "unknown_type", 10: "other_error", 11: "bad_json",
-        12: "other_error", 13: "file"}
+        12: "other_error", 13: "file", 14: "bad_json", 15: "bad_json", 16: "file", 17: "bad_json", 18: "bad_json"}
 
 
 def _inputs(spark):
@@ -37,7 +43,7 @@ def _inputs(spark):
 
 
 def test_classify(spark):
-    msgs, listing = _inputs(spark)
+    msgs, listing = _inputs(prepare(spark))
     got = {r.msg_id: (r.outcome, r.file_path) for r in classify(msgs, listing).collect()}
     assert {k: v[0] for k, v in got.items()} == WANT
     assert got[1][1] == "/l/part_0001.parquet" and got[3][1] == "/l/part_9999.parquet" and got[4][1] is None
