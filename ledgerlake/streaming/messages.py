@@ -21,7 +21,7 @@ from ledgerlake.operators.ingest import message_results
 from ledgerlake.plans.tables import LayerStore
 from ledgerlake.schema import SOURCE, TXN_SCHEMA
 from ledgerlake.session import prepare
-from ledgerlake.sources.files import footer_keys, scan_files
+from ledgerlake.sources.files import read_footers, stage_files
 from ledgerlake.streaming.ingest import ARRIVAL, COMPACT_EVERY, merge_ranked, silver_layer
 
 log = logging.getLogger("ledgerlake.messages")
@@ -53,8 +53,8 @@ class MessageIngest:
     def _listing(self, paths: list[str]) -> DataFrame:
         """(path, footer_rows) for the named paths that exist; footer_rows NULL when unreadable."""
         present = [p for p in paths if self._exists(p)]
-        keys = footer_keys(self.spark, present)
-        rows = [(p, None if keys.get(p) is None else 1) for p in present]
+        footers = read_footers(self.spark, present)
+        rows = [(p, footers[p].rows if p in footers else None) for p in present]
         return self.spark.createDataFrame(rows, "path string, footer_rows long")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,28 +62,25 @@ class MessageIngest:
         if self.silver_layer.is_committed(version):
             log.info("message batch %d already committed; skipping replay", batch_id)
             return
-        began = time.time()
         msgs = batch.select("msg_id", "enqueued_at", "body").persist()
         empty = self.spark.createDataFrame([], "path string, footer_rows long")
         named = [r.file_path for r in message_results(msgs, empty).select("file_path").distinct().collect()
                  if r.file_path is not None]
         results = message_results(msgs, self._listing(named)).orderBy("_seq").collect()
         ok = [(i + 1, r.file_path) for i, r in enumerate(results) if r.status == "success"]
-        per_position, changed, release = {}, self.spark.createDataFrame([], TXN_SCHEMA), None
+        per_position, changed, release, seconds = {}, self.spark.createDataFrame([], TXN_SCHEMA), None, {}
         if ok:
-            rows, _ = scan_files(self.spark, sorted({p for _, p in ok}), on_error="skip")
+            rows, seconds = stage_files(self.spark, sorted({p for _, p in ok}), f"{self.store.root}/staging")
             rank = F.broadcast(self.spark.createDataFrame([(p, i) for i, p in ok], f"{SOURCE} string, {ARRIVAL} int"))
             per_position, changed, release = merge_ranked(self.silver_layer, rows.join(rank, SOURCE, "inner"))
-        elapsed = (time.time() - began) / max(len(results), 1)
         now = time.time()
         records = []
         for i, r in enumerate(results, start=1):
-            if r.status == "success":
-                loaded, upserted = per_position.get(i, (0, 0))
-            else:
-                loaded = upserted = None
-            records.append((r.msg_id, r.status, r.error_kind, r.file_path, loaded, upserted, elapsed,
-                            self.worker_id, now))
+            status, kind, taken = r.status, r.error_kind, seconds.get(r.file_path)
+            if status == "success" and taken is None:
+                status, kind = "error", "unreadable_file"
+            loaded, upserted = per_position.get(i, (0, 0)) if status == "success" else (None, None)
+            records.append((r.msg_id, status, kind, r.file_path, loaded, upserted, taken, self.worker_id, now))
         self.store.append("message_log", self.spark.createDataFrame(records, MESSAGE_LOG_SCHEMA), str(batch_id))
         self.silver_layer.commit(changed, version)
         if release is not None:
