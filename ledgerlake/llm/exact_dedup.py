@@ -1,8 +1,8 @@
 """Exact deduplication against a persistent index of text digests.
 
 The index is a Parquet table bucketed and sorted by digest. Each load groups its own
-documents by digest, finds the digests that the index lacks with a sort-merge anti-join
-that leaves the index where it lies, and appends them.
+documents by digest, looks them up with a sort-merge join that leaves the index where it
+lies, and appends the digests that the index lacks.
 """
 
 from __future__ import annotations
@@ -48,32 +48,34 @@ def deduplicate(docs: DataFrame, index_path: str | None = None, buckets: int | N
     index = open_index(spark, index_path, buckets)
     # 40 bytes a document from here on: the texts are read once and never shuffled.
     digests = stored(docs.select("doc_id", F.unhex(F.sha2(lower_ascii(F.col("text")), 256)).alias("digest")))
-    # Stored, or the optimizer moves the anti-join below the grouping and shuffles every copy.
+    # Stored, or the optimizer moves the join below the grouping and shuffles every copy.
     groups = stored(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("copies")))
-    new = groups.join(spark.table(index).hint("merge"), "digest", "left_anti")
+    known = stored(known_texts(groups, spark.table(index)))
+    new = groups.join(known.hint("merge"), "digest", "left_anti")
     new.select("digest", "keep_id", "copies").write.insertInto(index)
     spark.sql(f"DROP TABLE {index}")  # the catalog entry; the files of an external table stay
-    # Read as plain files both sides are shuffled, so a text with very many copies can be split.
-    known = spark.read.schema("digest binary, keep_id bigint, copies bigint").parquet(index_path)
-    return digests.join(known, "digest").select(
+    # Only this load's digests meet its documents, and a text with very many copies can be split.
+    return digests.join(known.unionByName(new), "digest").select(
         "doc_id", "digest", "keep_id", "copies", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     )
 
 
+def known_texts(groups: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows of a bucketed ``index`` for the digests of ``groups``; the index is read in place, not shuffled."""
+    return index.hint("merge").join(groups.select("digest"), "digest", "left_semi")
+
+
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str | None = None) -> DataFrame:
     """The documents without exact copies, columns unchanged.
 
     Of equal texts the row with the largest ``doc_id`` stays, and one of these if rows share it.
     """
-    key = F.coalesce("doc_id", F.lit(-(2**63)))
-    kept = deduplicate(docs).where("kept").select(key.alias("kept_key"), F.col("digest").alias("kept_digest"))
-    keyed = docs.withColumns({"kept_key": key, "kept_digest": F.unhex(F.sha2(lower_ascii(F.col("text")), 256))})
+    key = lambda doc_id: F.coalesce(F.col(doc_id), F.lit(-(2**63))).alias("key")
+    kept = deduplicate(docs).where("kept").select(key("doc_id"), "digest")
+    digest = F.unhex(F.sha2(lower_ascii(F.col("doc.text")), 256)).alias("digest")
+    keyed = docs.select(F.struct("*").alias("doc")).select("doc", key("doc.doc_id"), digest)
     # The join leaves rows of one id together, so dropping repeated rows moves nothing.
-    return (
-        keyed.join(kept, ["kept_key", "kept_digest"], "left_semi")
-        .dropDuplicates(["kept_key", "kept_digest"])
-        .select(*docs.columns)
-    )
+    return keyed.join(kept, ["key", "digest"], "left_semi").dropDuplicates(["key", "digest"]).select("doc.*")
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.scratch import shared_folder, stored
+from ledgerlake.llm.scratch import every_pair, shared_folder, stored
 from ledgerlake.llm.words import lower_ascii
 
 #: A term is a run of letters and digits, all signs beyond ASCII included.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Documents and bytes of text in one shard, shards that share one copy of the queries, and queries in one block.
-DOCUMENTS, BYTES, SHARDS, QUERIES = 4096, 8_000_000, 64, 256
+#: Documents and bytes of text in one shard, queries in one block, and blocks whose results a task holds.
+DOCUMENTS, BYTES, QUERIES, HELD = 4096, 8_000_000, 256, 64
 SHARD = "doc_ids array<long>, lengths array<long>, terms array<string>, counts array<int>, places array<int>, times array<int>"
 
 
@@ -152,27 +152,20 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     sizes = index.select(F.explode("lengths").alias("n")).where("n > 0").agg(F.count("*"), F.sum("n")).first()
     n_documents, n_terms = sizes[0], sizes[1] or 0
     blocks = stored(_query_blocks(index, queries, n_documents))
-    # Every block meets every shard. Where the blocks are too large to be broadcast, groups of shards share a copy.
-    groups = 1 + index.count() // SHARDS
-    copies = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    numbers = [r["block"] for r in blocks.select("block").collect()]
-    each = index.withColumn("group", F.pmod(F.xxhash64(F.get("doc_ids", F.lit(0))), F.lit(groups)))
-    each = each.withColumn("block", F.explode(F.array(*[F.lit(n).cast("long") for n in numbers]).cast("array<long>")))
-
     def run(batches: Iterator) -> Iterator:
         held: dict[int, _Block] = {}
         for batch in batches:
             for i in range(len(batch)):
                 block = batch["block"][i].as_py()
                 if block not in held:
-                    if len(held) >= SHARDS:
+                    if len(held) >= HELD:
                         yield from (b.found() for b in held.values())
                         held.clear()
                     held[block] = _Block(batch["queries"][i].as_py(), k)
                 held[block].search({c: batch[c][i] for c in batch.schema.names}, n_documents, n_terms)
         yield from (b.found() for b in held.values())
 
-    found = each.join(copies, ["block", "group"]).drop("group").mapInArrow(run, "item_id long, query long, doc_id long, score long")
+    found = every_pair(index, blocks, "doc_ids").mapInArrow(run, "item_id long, query long, doc_id long, score long")
     rank = F.row_number().over(Window.partitionBy("item_id", "query").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
 

@@ -1,10 +1,9 @@
 """Mixing sources to target weights by drawing fixed-length blocks of words.
 
 Each source is one long stream of words cut into blocks. A source's share of the mix is a
-number of slots; the slots of all sources are dealt over the output shards in pseudorandom
-order, so each shard's source counts are a multinomial draw held to the overall targets. A
-slot names a block through its source's pseudorandom index permutation, and blocks are
-joined by index.
+number of slots. Every slot draws its output shard, so that the source counts of a shard are a
+multinomial draw, while each source keeps its overall target. A slot names a block through its
+source's pseudorandom index permutation, and blocks are joined by index.
 """
 
 from __future__ import annotations
@@ -17,16 +16,24 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.scratch import stored
 from ledgerlake.llm.words import WORD, word_count
 
-#: Multipliers of the index permutations. A prime permutes indexes modulo n unless it divides n.
-PRIMES = (1_000_003, 1_000_033, 1_000_037)
+#: Rounds of the index permutations.
+ROUNDS = 24
 #: Rows that one task turns into slots, and documents in one group of the running word count.
 CHUNK, GROUP = 65_536, 20_000
 
 
 def permuted(index: Column, n: Column, seed: Column) -> Column:
-    """``index`` under a permutation of 0 .. n-1 chosen by ``seed``."""
-    step = F.when(n % PRIMES[0] != 0, PRIMES[0]).when(n % PRIMES[1] != 0, PRIMES[1]).otherwise(PRIMES[2])
-    return F.pmod((index % n) * step + F.pmod(seed, n), n)
+    """``index`` under a pseudorandom permutation of 0 .. n-1 chosen by ``seed``.
+
+    A round pairs each index with the one that adds up to the round's key modulo n, and a coin
+    that both share decides whether they change places.
+    """
+
+    def swap_or_not(x: Column, number: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(seed, number), n) - x, n)
+        return F.when(F.xxhash64(seed, number, F.greatest(x, other)) % 2 == 0, x).otherwise(other)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.pmod(index, n).cast("long"), swap_or_not)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], ratio: float, cap: float) -> DataFrame:
@@ -58,11 +65,10 @@ def slots(sources: DataFrame, block: int, seed: int, per_shard: int) -> DataFram
 
     ``turn`` counts how often the source's blocks have all been used before this slot.
     """
-    total = F.sum("n_slots").over(Window.partitionBy(F.lit(0)))
-    first = F.sum("n_slots").over(Window.orderBy("src")) - F.col("n_slots")
+    shards = F.ceil(F.sum("n_slots").over(Window.partitionBy(F.lit(0))) / per_shard)
     chunks = (
         sources.where("n_slots > 0")
-        .withColumns({"total": total, "first": first})
+        .withColumn("shards", shards)
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_slots") - 1) / CHUNK))))
     )
     last = F.least((F.col("chunk") + 1) * CHUNK, "n_slots") - 1
@@ -74,7 +80,7 @@ def slots(sources: DataFrame, block: int, seed: int, per_shard: int) -> DataFram
             "src",
             permuted(F.col("slot"), F.col("n_blocks"), F.xxhash64("src", F.lit(seed))).alias("index"),
             F.floor(F.col("slot") / F.col("n_blocks")).alias("turn"),
-            F.floor(permuted(F.col("first") + F.col("slot"), F.col("total"), F.lit(seed)) / per_shard).alias("shard"),
+            F.pmod(F.xxhash64("src", "slot", F.lit(~seed)), F.col("shards")).alias("shard"),
         )
     )
 
@@ -91,8 +97,8 @@ def mix(
     """Draw a mix of ``ratio`` times the corpus and return documents and their pieces in it.
 
     Documents: ``doc_id, source, size, source_size, target``, with sizes in words. Pieces:
-    ``doc_id, source, turn, shard, first, length``: words ``first`` up to ``first + length`` of the
-    document, of which each ``turn`` takes any word once at most. Rows sharing ``doc_id`` and
+    ``doc_id, source, size, turn, shard, first, length``: words ``first`` up to ``first + length`` of
+    the document, of which each ``turn`` takes any word once at most. Shards have about ``per_shard`` blocks. Rows sharing ``doc_id`` and
     ``source`` are one document; a null text or one without words has size 0 and no pieces. An
     empty table gives empty results.
     """
@@ -134,7 +140,9 @@ def mix(
     )
     drawn = slots(targets.select("src", "n_blocks", "n_slots"), block, seed, per_shard)
     # Slots come of a few rows, so their size is underestimated; unhinted they would be broadcast.
-    pieces = blocks.join(drawn.hint("merge"), ["src", "index"]).select("doc_id", "source", "turn", "shard", "first", "length")
+    pieces = blocks.join(drawn.hint("merge"), ["src", "index"]).select(
+        "doc_id", "source", "size", "turn", "shard", "first", "length"
+    )
     return joined.select("doc_id", "source", "size", "source_size", "target"), pieces
 
 
@@ -142,20 +150,28 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str | None = N
     """The mix as documents: one row per document and turn, holding the words which that turn takes.
 
     Columns as given; white space between words is kept, and ``n_chars``, if there, is counted
-    anew. A document's first row is whole wherever its source's target reaches the source's size.
+    anew. A turn that takes all words has the text as it is, as every first turn has wherever its
+    source's target reaches the source's size. Only other texts, however long, are split, once each.
     """
     _, pieces = mix(docs)
-    taken = pieces.groupBy(F.col("doc_id").alias("of_doc"), F.col("source").alias("of_source"), "turn").agg(
-        F.sort_array(F.collect_list(F.struct("first", "length"))).alias("taken")
+    taken = pieces.groupBy("doc_id", "source", "turn").agg(
+        F.sort_array(F.collect_list(F.struct("first", "length"))).alias("taken"), (F.sum("length") == F.first("size")).alias("whole")
     )
-    on = docs["doc_id"].eqNullSafe(F.col("of_doc")) & docs["source"].eqNullSafe(F.col("of_source"))
-    words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    cut = lambda x: F.array_join(F.slice("words", (x["first"] + 1).cast("int"), x["length"].cast("int")), "")
-    mixed = docs.join(taken, on).withColumn("words", words)
-    mixed = mixed.withColumn("text", F.array_join(F.transform("taken", cut), ""))
+    rows = docs.select(F.struct("*").alias("doc"))
+    on = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & F.col("doc.source").eqNullSafe(F.col("source"))
+    words = F.regexp_extract_all("doc.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+
+    def joined(words: Column) -> Column:
+        cut = lambda x: F.array_join(F.slice(words, (x["first"] + 1).cast("int"), x["length"].cast("int")), "")
+        return F.array_join(F.transform("taken", cut), "")
+
+    # As the one element of an array, the words are a value of their own and not found again for each piece.
+    text = F.when(F.col("whole"), F.col("doc.text")).otherwise(F.get(F.transform(F.array(words), joined), F.lit(0)))
+    mixed = rows.join(taken, on).select(F.col("doc").withField("text", text).alias("doc"))
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+        n_chars = F.length("doc.text").cast(docs.schema["n_chars"].dataType)
+        mixed = mixed.select(F.col("doc").withField("n_chars", n_chars).alias("doc"))
+    return mixed.select("doc.*")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -168,23 +168,26 @@ def find(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def sanitise(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents with entities replaced by their kind in brackets and disclosing words removed.
 
-    Of overlapping spans the one that starts first names the kind, the longest if several do.
-    ``doc_id`` must be unique.
+    Of overlapping spans the one that starts first names the kind, the longest if several do. Columns
+    as given; rows without ``doc_id`` or sharing one are treated like any other.
     """
     names = F.array(*[F.lit("" if k == "term" else f"[{k.upper()}]") for k in KINDS])
 
     def step(so_far: Column, x: Column) -> Column:
         fresh = x["start"] >= so_far["at"]
-        new = F.array(F.substring("text", so_far["at"] + 1, x["start"] - so_far["at"]), F.get(names, x["kind"]))
+        new = F.array(F.substring("doc.text", so_far["at"] + 1, x["start"] - so_far["at"]), F.get(names, x["kind"]))
         parts = F.when(fresh, F.concat(so_far["parts"], new)).otherwise(so_far["parts"])
         return F.struct(F.greatest(so_far["at"], x["end"]).alias("at"), parts.alias("parts"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda x: F.concat(F.array_join(x["parts"], ""), F.substring("text", x["at"] + 1, F.length("text")))
+    rest = lambda x: F.concat(F.array_join(x["parts"], ""), F.substring("doc.text", x["at"] + 1, F.length("doc.text")))
     ordered = lambda x: F.struct(x["start"].alias("start"), (-x["end"]).alias("longest"), x["end"].alias("end"), x["kind"].alias("kind"))
     by_start = F.array_sort(F.transform("spans", ordered))
-    spans = find(docs, threshold).select("doc_id", by_start.alias("spans"))
-    return docs.join(spans, "doc_id").withColumn("text", F.aggregate("spans", begin, step, rest)).select(*docs.columns)
+    # Numbered and stored, so that every row meets its own spans whatever its columns hold.
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("doc_id")))
+    spans = find(rows.select("doc_id", "doc.text"), threshold).select("doc_id", by_start.alias("spans"))
+    cleaned = F.col("doc").withField("text", F.aggregate("spans", begin, step, rest))
+    return rows.join(spans, "doc_id").select(cleaned.alias("doc")).select("doc.*")
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

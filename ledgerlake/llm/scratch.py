@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,6 +27,20 @@ def stored(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def every_pair(shards: DataFrame, blocks: DataFrame, key: str, together: int = 64) -> DataFrame:
+    """Every row of ``shards`` beside every row of the stated query set ``blocks``, which has a number ``block``.
+
+    Where the blocks are too large for Spark to send to all tasks, groups of ``together`` shards share a
+    copy of each. ``key`` is a column of ``shards`` whose values spread over the groups.
+    """
+    groups = 1 + shards.count() // together
+    numbers = [F.lit(r["block"]).cast("long") for r in blocks.select("block").collect()]
+    each = shards.withColumn("copy", F.pmod(F.xxhash64(key), F.lit(groups)))
+    each = each.withColumn("block", F.explode(F.array(*numbers).cast("array<long>")))
+    copies = blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    return each.join(copies, ["block", "copy"]).drop("copy")
+
+
 def slices(batch, column: str = "text", most_bytes: int = 1_000_000) -> Iterator:
     """An Arrow batch in slices of at most so many bytes of text, or one row, to bound a task's memory."""
     import numpy as np

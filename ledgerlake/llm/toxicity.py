@@ -19,8 +19,8 @@ from ledgerlake.llm.labels import fold, training_labels
 from ledgerlake.llm.scratch import slices, stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Labelled documents that evidence is counted in, those that the chain learns from, and words with evidence.
-SAMPLE, CHAIN_SAMPLE, MOST_WORDS = 10_000, 600, 50_000
+#: Labelled documents that evidence is counted in, and those that the chain learns from.
+SAMPLE, CHAIN_SAMPLE = 10_000, 600
 #: Evidence (log odds) from which a word of a toxic document is labelled toxic; the share of the strongest
 #: evidence that is enough where few labels leave all of it weak; standard errors held back from evidence.
 TOXIC_EVIDENCE, TOXIC_SHARE, CERTAINTY = 2.5, 0.75, 1.3
@@ -42,7 +42,7 @@ def word_evidence(sample: DataFrame) -> dict[str, float]:
     toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
     odds = F.log(toxic / clean) - F.log(F.lit((total[0] or 0) + 0.5) / ((total[1] or 0) + 0.5))
     strong = per.withColumn("odds", odds - CERTAINTY * F.sqrt(1 / toxic + 1 / clean)).where("odds > 1")
-    return {r["w"]: r["odds"] for r in strong.orderBy(F.desc("odds"), "w").limit(MOST_WORDS).collect()}
+    return {r["w"]: r["odds"] for r in strong.collect()}
 
 
 def features(texts: list[str | None], evidence: dict[str, float]):
@@ -94,18 +94,18 @@ def logistic(x, y, rounds: int = 25, ridge: float = 0.1):
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame):
+def fit(docs: DataFrame, labels: DataFrame, most_documents: int = SAMPLE, most_in_chain: int = CHAIN_SAMPLE):
     """Word evidence, chain and document weights, learned from a bounded sample of labelled documents."""
     import numpy as np
 
     from ledgerlake.llm.crf import Chain
 
-    chosen = training_labels(labels, "toxic").orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(SAMPLE)
+    chosen = training_labels(labels, "toxic").orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most_documents)
     sample = stored(docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled_id"]).select("labelled_id", "text", "label"))
     evidence = word_evidence(sample)
     few = []
     for label in (0, 1):
-        few += sample.where(F.col("label") == label).orderBy(F.xxhash64("labelled_id")).limit(CHAIN_SAMPLE // 2).collect()
+        few += sample.where(F.col("label") == label).orderBy(F.xxhash64("labelled_id")).limit(most_in_chain // 2).collect()
     y = np.array([r["label"] for r in few], np.int64)
     x, first, counts = features([r["text"] for r in few], evidence)
     enough = min(TOXIC_EVIDENCE, TOXIC_SHARE * max(evidence.values(), default=0))

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerlake.llm import mixing, packing, pii, quality, rans, token_files, tokens, toxicity, vector_search
@@ -100,7 +101,8 @@ def test_encoder_equals_the_library(name):
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(20_000)]
     texts += ["I'm DON'T 12 345,6.\n\nOh, (no).", "One line.\n\nAnother  one \n", "", None]
     found = encoder.encode(pa.RecordBatch.from_arrays([pa.array(texts)], ["text"]))
-    wanted = encoder.library.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    library = Tokenizer.from_file(tokens.tokenizer_file(name))
+    wanted = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
     for text, ids, want in zip(texts, found, wanted, strict=True):
         assert np.frombuffer(ids, np.uint32).tolist() == want.ids, text
 
