@@ -21,6 +21,9 @@ PART = rf"{ENDING}| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANK}\p{{L}}\p{{N}}]+|[{BLANK}]+(
 class AutomatonEncoder(TextEncoder):
     """Encodes and decodes texts with the merges of a byte-level tokenizer file compiled into an automaton."""
 
+    # Fewer than elsewhere, as a task that also decodes has two workers.
+    remembered = 400_000
+
     def __init__(self, path: str):
         import pyarrow as pa
         import regex
@@ -106,7 +109,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
         import pyarrow as pa
 
         own = encoder(path)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "ids")):
             texts = pa.array(own.decode(batch["ids"].fill_null([])), pa.string())
             yield batch.append_column("text", texts)
 

@@ -42,11 +42,13 @@ def every_pair(shards: DataFrame, blocks: DataFrame, key: str, together: int = 6
 
 
 def slices(batch, column: str = "text", most_bytes: int = 1_000_000) -> Iterator:
-    """An Arrow batch in slices of at most so many bytes of text, or one row, to bound a task's memory."""
+    """An Arrow batch in slices of at most so many bytes of text or list elements, or one row, to bound a task's memory."""
     import numpy as np
+    import pyarrow as pa
     import pyarrow.compute as pc
 
-    ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))
+    length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+    ends = np.cumsum(length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))
     start, before = 0, 0
     while start < len(batch):
         stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))

@@ -40,6 +40,8 @@ class TextEncoder:
     the tokenizer together, set apart by a mark that is one token; a text's ids are those of its parts.
     """
 
+    remembered = REMEMBERED
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -97,7 +99,7 @@ class TextEncoder:
         coded = parts.flatten().dictionary_encode()
         distinct = coded.dictionary if self.keeps_blanks else pc.ascii_ltrim_whitespace(coded.dictionary)
         distinct = distinct.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         self._learn(list({part for part in distinct if part not in self.known}))
         ids = pa.array([self.known[part] for part in distinct], pa.large_binary()).take(coded.indices)
