@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parse_timestamp_text
-from ledgerlake.operators import audit, gold, ingest, ledger, quality
+from ledgerlake.operators import audit, flows, gold, ingest, ledger, quality
 from ledgerlake.operators.clean import null_nan_amounts, rejected_rows, valid_key_rows
 from ledgerlake.operators.silver import (
     dedup_in_batch,
@@ -30,6 +30,7 @@ from ledgerlake.operators.silver import (
     superseded_rows,
 )
 from ledgerlake.operators.upsert import merge_outcomes, stage_batch, upsert
+from ledgerlake.plans import exposure, removals
 from ledgerlake.plans import standalone as standalone_job
 from ledgerlake.plans import warehouse as warehouse_job
 from ledgerlake.plans.tables import LayerStore
@@ -513,3 +514,45 @@ def pseudonymised_silver(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "analysts", root)
     store.write("pseudonymised_silver", ledger.pseudonymised(_silver(spark, root), secret))
     return store.read("pseudonymised_silver")
+
+
+def rapid_pass_through(spark: SparkSession, root: str) -> DataFrame:
+    """Per account: money received, how much of it was spent, and how much left again within a day."""
+    store = _store(spark, "flows", root)
+    store.write("movements", flows.movements(_silver(spark, root)))
+    return flows.passed_on(store.read("movements"))
+
+
+def fraud_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per account: how closely shared counterparties tie it to accounts labelled as fraudulent."""
+    from ledgerlake.operators.risk import account_labels
+
+    confirmed = account_labels(landed.account_flags(spark, root)).where("label = 1")
+    store = _store(spark, "exposure", root)
+    store.write("fraud_exposure", exposure.watchlist_exposure(store, exposure.payment_ties(_silver(spark, root)), confirmed))
+    return store.read("fraud_exposure")
+
+
+def withdraw_faulty_delivery(
+    spark: SparkSession, root: str, since: str = "2025-02-01T00:00:00Z", before: str = "2025-03-01T00:00:00Z"
+) -> DataFrame:
+    """Take back the files that arrived from ``since`` until ``before``; every transaction that changes.
+
+    The corrected silver and gold are in ``layers(spark, root, "corrected")``.
+    """
+    arrived = F.col("modified_at")
+    files = landed.file_listing(spark, root).where((arrived >= F.lit(since).cast("timestamp")) & (arrived < F.lit(before).cast("timestamp")))
+    return removals.withdraw(layers(spark, root, "corrected"), landed.raw_rows(spark, root), files.select(F.col("path").alias(SOURCE)))
+
+
+def erase_accounts(spark: SparkSession, root: str, requested_by: str = "customer_report") -> DataFrame:
+    """Erase every account that has a label from ``requested_by``; what each landed file lost.
+
+    The remaining landed rows, silver and gold are in ``layers(spark, root, "erased")``.
+    """
+    raw, store = landed.raw_rows(spark, root), layers(spark, root, "erased")
+    accounts = landed.account_flags(spark, root).where(F.col("flag_source") == requested_by)
+    removals.load(store, raw)
+    removals.erase(store, accounts)
+    store.write("erasure_report", removals.erasure_report(raw, accounts))
+    return store.read("erasure_report")

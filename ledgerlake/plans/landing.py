@@ -11,6 +11,7 @@ from ledgerlake.operators.clean import clean
 from ledgerlake.operators.silver import latest_per_key, rebuild_silver
 from ledgerlake.plans.tables import LayerStore
 from ledgerlake.plans.warehouse import refresh_gold
+from ledgerlake.plans.withheld import admitted
 from ledgerlake.schema import KEY, SOURCE, VERSION
 from ledgerlake.sources.files import list_files, stage_files
 
@@ -31,6 +32,8 @@ def run(spark: SparkSession, folder: str, store_root: str, pattern: str = "*.par
     - ``nothing_to_load``: no row has a key.
     - ``loaded``: all others.
 
+    Rows that were withdrawn from the store or erased from it count as absent.
+
     Files are ranked by path. Without any file the job warns and leaves the stored tables as they are;
     with files but no valid row it stores empty tables.
     """
@@ -40,6 +43,7 @@ def run(spark: SparkSession, folder: str, store_root: str, pattern: str = "*.par
         return spark.createDataFrame([], REPORT)
     store = LayerStore(spark, store_root)
     raw, seconds = stage_files(spark, paths, f"{store.root}/bronze")
+    raw = admitted(store, raw)
     store.write("silver", rebuild_silver(raw))
     refresh_gold(store)
 

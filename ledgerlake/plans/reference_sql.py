@@ -450,6 +450,36 @@ SELECT flag_source, CAST(date_trunc('month', CAST(labelled_at AS DATE)) AS DATE)
 FROM d JOIN resolved USING (account_id) GROUP BY 1, 2
 """
 
+WITHDRAW_FAULTY_DELIVERY = f"""
+WITH faulty AS (
+  SELECT path FROM file_listing
+  WHERE modified_at >= '2025-02-01 00:00:00+00'::TIMESTAMPTZ AND modified_at < '2025-03-01 00:00:00+00'::TIMESTAMPTZ
+), remaining AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_BATCH_ORDER}) AS place
+  FROM ({VALID_ROWS}) v WHERE source_file NOT IN (SELECT path FROM faulty)
+)
+SELECT b.transaction_id, CASE WHEN a.transaction_id IS NULL THEN 'removed' ELSE 'restored' END AS outcome,
+       a.source_file AS restored_from, a.transaction_timestamp AS restored_timestamp
+FROM ({RANKED}) b LEFT JOIN remaining a ON a.transaction_id = b.transaction_id AND a.place = 1
+WHERE b.rn = 1 AND b.source_file IN (SELECT path FROM faulty)
+"""
+
+ERASE_ACCOUNTS = f"""
+WITH landed AS ({RAW_ROWS}),
+asked AS (SELECT DISTINCT account_id FROM account_flags WHERE flag_source = 'customer_report'),
+keys AS (SELECT DISTINCT transaction_id FROM landed SEMI JOIN asked USING (account_id) WHERE transaction_id <> ''),
+silver AS (
+  SELECT source_file, count(*) AS n FROM ({RANKED}) r SEMI JOIN keys USING (transaction_id) WHERE rn = 1 GROUP BY ALL
+), files AS (
+  SELECT source_file, count(*) AS landed_rows, count(*) FILTER (
+    coalesce(account_id IN (SELECT account_id FROM asked), false)
+    OR coalesce(transaction_id IN (SELECT transaction_id FROM keys), false)) AS erased_rows
+  FROM landed GROUP BY ALL
+)
+SELECT source_file AS file_path, landed_rows, erased_rows, coalesce(n, 0) AS erased_silver_rows
+FROM files LEFT JOIN silver USING (source_file)
+"""
+
 BY_QUERY = {
     "rebuild_silver": SILVER,
     "standalone_silver": STANDALONE_SILVER,
@@ -502,4 +532,6 @@ BY_QUERY = {
     "counterparty_concentration": COUNTERPARTY_CONCENTRATION,
     "account_velocity_alerts": ACCOUNT_VELOCITY_ALERTS,
     "fraud_label_drift": FRAUD_LABEL_DRIFT,
+    "withdraw_faulty_delivery": WITHDRAW_FAULTY_DELIVERY,
+    "erase_accounts": ERASE_ACCOUNTS,
 }

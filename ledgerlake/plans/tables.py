@@ -12,6 +12,7 @@ any shared storage the cluster can reach.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -122,6 +123,15 @@ class LayerStore:
         self.write_group(name, {**kept, member: df})
         return self.read(name, member)
 
+    def empty_former(self, name: str, members: Sequence[str] = ()) -> None:
+        """Overwrite what is left of the version before the current one with empty tables."""
+        _, former = self._next_place(name, None)
+        if self._exists(former):
+            self._mark(former, None)
+            for member in members or (None,):
+                path = f"{former}/{member}" if member else former
+                self.read(name, member).limit(0).write.mode("overwrite").parquet(path)
+
     # ---- tables that only grow ----------------------------------------------
 
     def version_path(self, name: str, version: int) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.gold import build_gold
 from ledgerlake.operators.silver import rebuild_silver
 from ledgerlake.plans.tables import LayerStore
+from ledgerlake.plans.withheld import admitted
 from ledgerlake.schema import GOLD_TABLES
 from ledgerlake.sources.landed import parquet_files
 
@@ -32,8 +33,8 @@ def report_unreadable(listing: DataFrame | None) -> list[str]:
 
 
 def build_silver_layer(store: LayerStore, raw: DataFrame) -> DataFrame:
-    """Rebuild and store silver (replacing the previous version); return it read back."""
-    store.write("silver", rebuild_silver(raw), mode="replace")
+    """Rebuild and store silver (replacing the previous version), less what was withdrawn or erased; return it read back."""
+    store.write("silver", rebuild_silver(admitted(store, raw)), mode="replace")
     return store.read("silver")
 
 
@@ -64,7 +65,7 @@ def run(
         if raw.isEmpty():
             log.warning("no input files: silver left unchanged, nothing stored")
             return spark.createDataFrame([], "table_name string, row_count bigint")
-        store.write("silver", rebuild_silver(raw), mode="replace")
+        build_silver_layer(store, raw)
         stored.append("silver")
     if "gold" in layers:
         refresh_gold(store)

@@ -60,6 +60,8 @@ JOBS = {
     "counterparty_concentration": jobs.counterparty_concentration,
     "account_velocity_alerts": jobs.account_velocity_alerts,
     "fraud_label_drift": jobs.fraud_label_drift,
+    "withdraw_faulty_delivery": jobs.withdraw_faulty_delivery,
+    "erase_accounts": jobs.erase_accounts,
 }
 
 ORDERED = {"gold_daily", "preview_gold_daily", "standalone_daily", "gold_top_counterparties", "gold_by_mcc",
