@@ -25,8 +25,13 @@ def movements(silver: DataFrame, within_micros: int = DAY_MICROS) -> DataFrame:
     """
     amount = F.col("amount")
     moved = silver.where("account_id is not null and transaction_timestamp is not null and txn_type in ('C', 'D')")
-    moved = moved.where((amount > 0) & (amount < float("inf"))).select("account_id", "transaction_timestamp", "txn_type", "amount")
-    received = moved.where("txn_type = 'C'").groupBy("account_id").agg(total("amount").alias("received"))
+    moved = moved.where((amount > 0) & (amount < float("inf"))).select(
+        "account_id", F.to_date("transaction_timestamp").alias("date"), "transaction_timestamp", "txn_type", "amount",
+        F.when(F.col("txn_type") == "C", amount).alias("credit"),
+    )
+    # The total of an account meets its payments day by day, so that those of a busy account spread over many tasks.
+    days = moved.groupBy("account_id", "date").agg(total("credit").alias("credits"))
+    received = days.select("account_id", "date", F.sum("credits").over(Window.partitionBy("account_id")).alias("received"))
     at = F.unix_micros("transaction_timestamp")
 
     def step(kind: int, when: Column) -> Column:
@@ -34,7 +39,7 @@ def movements(silver: DataFrame, within_micros: int = DAY_MICROS) -> DataFrame:
 
     steps = F.when(F.col("txn_type") == "C", F.array(step(CREDIT, at), step(DEADLINE, at + within_micros)))
     share = F.least(F.lit(1.0), amount / F.col("received")).cast(SHARE)
-    return moved.join(received, "account_id").select(
+    return moved.join(received.where("received is not null"), ["account_id", "date"]).select(
         "account_id", "received", share.alias("share"), F.inline(F.coalesce(steps, F.array(step(DEBIT, at))))
     )
 
