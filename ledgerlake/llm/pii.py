@@ -20,10 +20,12 @@ from ledgerlake.llm.scratch import stored
 #: card [0-9]([\x20-]?[0-9])+                                     phone \+[0-9][\x20().0-9-]+[0-9]
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: What every match of a pattern contains. Texts without it are not searched.
+SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = (*PATTERNS, "term")
 #: A part of an IP address, at most 255.
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -88,7 +90,14 @@ def entities(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     own = ["row", "doc_id", "text"]
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
-    found = rows.select(*own, *[matches(F.col("text"), p).alias(k) for k, p in PATTERNS.items()])
+    none = F.array().cast("array<struct<gap: string, hit: string>>")
+
+    def search(kind: str, pattern: str) -> Column:
+        # Few texts have a match, so most are read once, or not at all.
+        any_match = F.col("text").contains(SIGNS[kind]) & F.col("text").rlike(pattern)
+        return F.when(any_match, matches(F.col("text"), pattern)).otherwise(none)
+
+    found = rows.select(*own, *[search(k, p).alias(k) for k, p in PATTERNS.items()])
     # With a space at both ends, the first and last word of a text have a character on either side, too.
     found = found.select(*own, F.concat(F.lit(" "), "text", F.lit(" ")).alias("spaced"), *[places(k).alias(k) for k in PATTERNS])
 
