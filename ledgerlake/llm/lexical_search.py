@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.scratch import every_pair, shared_folder, stored
+from ledgerlake.llm.scratch import every_pair, rows_one_by_one, shared_folder, stored
 from ledgerlake.llm.words import lower_ascii
 
 #: A term is a run of letters and digits, all signs beyond ASCII included.
@@ -66,7 +66,7 @@ def write_index(docs: DataFrame, folder: str) -> None:
             yield _shard(doc_ids, texts)
 
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    stored(rows.mapInArrow(run, SHARD), folder)
+    stored(rows.mapInArrow(run, SHARD), folder, large_rows=True)
 
 
 def _query_blocks(index: DataFrame, queries: DataFrame, n_documents: int) -> DataFrame:
@@ -166,6 +166,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         yield from (b.found() for b in held.values())
 
     found = every_pair(index, blocks, "doc_ids").mapInArrow(run, "item_id long, query long, doc_id long, score long")
+    with rows_one_by_one(spark):
+        found = stored(found)
     rank = F.row_number().over(Window.partitionBy("item_id", "query").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,32 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/llm/{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, path: str | None = None) -> DataFrame:
+def stored(df: DataFrame, path: str | None = None, large_rows: bool = False) -> DataFrame:
     """Write ``df`` as Parquet and return the written table.
 
     A lost executor then costs a re-read, not a recomputation, and later steps
-    start from real sizes.
+    start from real sizes. With ``large_rows``, rows of many megabytes are read back one at a time.
     """
     spark = df.sparkSession
     path = path or shared_folder(spark)
-    df.write.option("compression", "zstd").parquet(path)
+    # Spark decodes thousands of rows together, but never beyond a row group.
+    options = {"parquet.block.row.count.limit": "1"} if large_rows else {}
+    df.write.options(compression="zstd", **options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def rows_one_by_one(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python one at a time in queries that run inside, so that a task holds one large row, not thousands."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def every_pair(shards: DataFrame, blocks: DataFrame, key: str, together: int = 64) -> DataFrame:
     """Every row of ``shards`` beside every row of the stated query set ``blocks``, which has a number ``block``.
 

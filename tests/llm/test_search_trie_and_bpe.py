@@ -1,5 +1,6 @@
 """Ranked search, the prefix trie and the tokenization automaton against brute force, on rows made up for the tests."""
 
+import glob
 import hashlib
 import math
 import random
@@ -7,10 +8,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import bpe, interval_search, lexical_search, prefix_trie
+from ledgerlake.llm.scratch import rows_one_by_one
 from ledgerlake.llm.tokens import encoder, tokenizer_file
 
 DOCS = "doc_id long, text string, ids string, terms string, score string"
@@ -55,6 +59,20 @@ def test_ranking_equals_brute_force(spark, scratch, monkeypatch, documents_a_sha
     assert sorted(map(tuple, got.collect())) == sorted(ranking(texts, items[:6], 12))
 
 
+def test_a_task_holds_one_shard_at_a_time(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lexical_search, "DOCUMENTS", 5)
+    lexical_search.write_index(documents(spark, ["a b"] * 40).coalesce(1), f"{scratch}/index")
+    (file,) = glob.glob(f"{scratch}/index/*.parquet")
+    footer = pq.read_metadata(file)
+    assert [footer.row_group(i).num_rows for i in range(footer.num_row_groups)] == [1] * 8
+
+    def rows(batches):
+        yield from (pa.RecordBatch.from_pydict({"n": [len(batch)]}) for batch in batches)
+
+    with rows_one_by_one(spark):
+        assert {r.n for r in spark.read.parquet(file).mapInArrow(rows, "n long").collect()} == {1}
+
+
 def test_search_of_nothing(spark, scratch):
     queries = spark.createDataFrame([(1, "a")], "item_id long, text string")
     lexical_search.write_index(documents(spark, ["a"]).limit(0), f"{scratch}/none")
