@@ -22,7 +22,7 @@ from ledgerlake.plans.tables import LayerStore
 from ledgerlake.schema import SOURCE, TXN_SCHEMA
 from ledgerlake.session import prepare
 from ledgerlake.sources.files import read_footers, stage_files
-from ledgerlake.streaming.ingest import ARRIVAL, COMPACT_EVERY, merge_ranked, silver_layer
+from ledgerlake.streaming.ingest import ARRIVAL, merge_ranked, silver_layer
 
 log = logging.getLogger("ledgerlake.messages")
 
@@ -36,7 +36,7 @@ MESSAGE_LOG_SCHEMA = (
 class MessageIngest:
     """The ``foreachBatch`` body of the message stream."""
 
-    def __init__(self, spark: SparkSession, store_root: str, worker_id: str, compact_every: int = COMPACT_EVERY):
+    def __init__(self, spark: SparkSession, store_root: str, worker_id: str, compact_every: int | None = None):
         self.spark = spark
         self.store = LayerStore(spark, store_root)
         self.silver_layer = silver_layer(self.store)
@@ -86,8 +86,7 @@ class MessageIngest:
         if release is not None:
             release()
         msgs.unpersist()
-        if len(self.silver_layer.live_deltas()) >= self.compact_every:
-            self.silver_layer.compact()
+        self.silver_layer.compact_if_due(self.compact_every)
 
 
 def start_message_ingest(
@@ -100,7 +99,7 @@ def start_message_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str = "ledgerlake_messages",
-    compact_every: int = COMPACT_EVERY,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start consuming message files from ``queue_folder``; silver and the log live under ``store_root``."""
     prepare(spark)

@@ -132,6 +132,41 @@ def test_merge_on_read_layer_resolves_and_compacts(spark, scratch):
     assert layer.is_committed(1) and layer.is_committed(3) and not layer.is_committed(4)
 
 
+def test_a_large_base_is_rewritten_less_often(spark, scratch):
+    from ledgerlake.plans.tables import LayerStore, MergeOnReadLayer
+
+    row = spark.createDataFrame([("a", 1)], "k string, v long")
+    layer = MergeOnReadLayer(LayerStore(spark, f"{scratch}/store"), "t", "k", row.schema)
+    layer.store.write("t", row, version=10)
+    for version in range(11, 21):
+        assert layer.base_version() == 10
+        layer.commit(row, version)
+        layer.compact_if_due()
+    assert layer.base_version() == 20 and layer.live_deltas() == []
+
+
+def test_a_batch_reads_only_keys_and_times_of_silver(spark, scratch):
+    from ledgerlake.plans.tables import LayerStore
+    from ledgerlake.streaming.ingest import merge_ranked, silver_layer
+
+    layer = silver_layer(LayerStore(spark, f"{scratch}/store"))
+    columns = "transaction_id string, transaction_timestamp timestamp"
+    # Silver without its other columns stands for silver whose other columns are never read.
+    stored = [("old", dt.datetime(2025, 1, 2)), ("tie", dt.datetime(2025, 1, 2)), ("none", None), ("new", dt.datetime(2025, 1, 2))]
+    layer.store.write("silver", spark.createDataFrame(stored, columns), version=1)
+    layer.schema = spark.createDataFrame([], columns).schema
+    incoming = [("old", dt.datetime(2025, 1, 1), 1), ("tie", dt.datetime(2025, 1, 2), 1), ("none", None, 1),
+                ("new", dt.datetime(2025, 1, 3), 1), ("new", dt.datetime(2025, 1, 4), 2), ("first", None, 2)]
+    rows = spark.createDataFrame([(k, "a", t, 1, "UPI", 1.0, "D", "c", "f", n) for k, t, n in incoming],
+                                 "transaction_id string, account_id string, transaction_timestamp timestamp, mcc_code long, "
+                                 "channel string, amount double, txn_type string, counterparty_id string, source_file string, _arrival int")
+    counts, changed, release = merge_ranked(layer, rows)
+    assert counts == {1: (4, 2), 2: (2, 2)}
+    assert {(r.transaction_id, r.account_id, r.transaction_timestamp) for r in changed.collect()} == {
+        ("none", "a", None), ("new", "a", dt.datetime(2025, 1, 4)), ("first", "a", None)}
+    release()
+
+
 def test_stream_with_compaction_after_every_batch(spark, scratch):
     tree, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
     names = list(FILES)
