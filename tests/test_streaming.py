@@ -167,6 +167,21 @@ def test_a_batch_reads_only_keys_and_times_of_silver(spark, scratch):
     release()
 
 
+def test_former_versions_in_silver_count_as_one_stored_row(spark, scratch):
+    from ledgerlake.streaming.ingest import merge_ranked, silver_layer
+
+    layer = silver_layer(LayerStore(spark, f"{scratch}/store"))
+    for version, times in enumerate([{"a": None, "b": None}, {"a": "2025-01-02", "b": None}, {"a": "2025-01-04"}], start=1):
+        layer.commit(spark.createDataFrame([(k, "x", T(t), 1, "UPI", 1.0, "D", None) for k, t in times.items()], DDL), version)
+    incoming = [("a", "y", T("2025-01-03"), 1, "UPI", 2.0, "D", None, 1), ("b", "y", None, 1, "UPI", 2.0, "D", None, 1),
+                ("a", "y", T("2025-01-04"), 1, "UPI", 2.0, "D", None, 2), ("c", "y", None, 1, "UPI", 2.0, "D", None, 2)]
+    counts, changed, release = merge_ranked(layer, spark.createDataFrame(incoming, DDL + ", _arrival int"))
+    assert counts == {1: (2, 1), 2: (2, 1)} and sorted(r.transaction_id for r in changed.collect()) == ["b", "c"]
+    plan = layer.versions_of(changed.select("transaction_id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan.split("InMemoryRelation")[0]
+    release()
+
+
 def test_stream_with_compaction_after_every_batch(spark, scratch):
     tree, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
     names = list(FILES)
