@@ -244,3 +244,14 @@ def test_restart_refreshes_gold_that_a_crash_left_out(spark, scratch, monkeypatc
     assert not LayerStore(spark, store).exists("gold")
     _run(spark, tree, store, ckpt, process_existing=True, refresh_gold=True)
     assert LayerStore(spark, store).read("gold", "gold_by_channel").agg(F.sum("txn_count")).first()[0] == 3
+
+
+def test_gold_refresh_resolves_silver_once(spark, scratch, monkeypatch):
+    tree, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    _lay(spark, tree, list(FILES)[:2])
+    kept = []
+    build = ingest.build_gold
+    monkeypatch.setattr(ingest, "build_gold", lambda silver, profile: kept.append(silver.is_cached) or build(silver, profile))
+    _run(spark, tree, store, ckpt, process_existing=True, refresh_gold=True)
+    assert kept == [True, True]
+    assert LayerStore(spark, store).read("gold", "gold_by_channel").agg(F.sum("txn_count")).first()[0] == 4
