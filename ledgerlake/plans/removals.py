@@ -6,11 +6,12 @@ the store (see ``withheld``), and every later load into it leaves the same rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions import valid_key
 from ledgerlake.operators.clean import clean, valid_key_rows
-from ledgerlake.operators.silver import latest_per_key
+from ledgerlake.operators.silver import latest_per_key, rank_versions
 from ledgerlake.plans.tables import LayerStore
 from ledgerlake.plans.warehouse import build_silver_layer, refresh_gold
 from ledgerlake.plans.withheld import ERASED, WITHDRAWN, admitted, id_digest, without_erased, without_files
@@ -63,14 +64,16 @@ def _erased_keys(raw: DataFrame, accounts: DataFrame) -> DataFrame:
 def erasure_report(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per landed file: its rows, those that erasing ``accounts`` removes, and the rows of silver among them."""
     asked = accounts.select(F.col("account_id").alias("_account")).distinct()
-    keys = _erased_keys(raw, accounts).select(F.col(KEY).alias("_key"))
-    rows = raw.join(asked, F.col("account_id") == F.col("_account"), "left").join(keys, F.col(KEY) == F.col("_key"), "left")
-    gone = F.count_if(F.col("_account").isNotNull() | F.col("_key").isNotNull())
-    lost = rows.groupBy(SOURCE).agg(F.count(F.lit(1)).alias("landed_rows"), gone.alias("erased_rows"))
-    silver = latest_per_key(clean(raw)).join(keys, F.col(KEY) == F.col("_key"), "left_semi")
-    silver = silver.groupBy(F.col(SOURCE).alias("_file")).agg(F.count(F.lit(1)).alias("n"))
-    return lost.join(silver, F.col(SOURCE) == F.col("_file"), "left").select(
-        F.col(SOURCE).alias("file_path"), "landed_rows", "erased_rows", F.coalesce("n", F.lit(0)).alias("erased_silver_rows")
+    rows = raw.select(KEY, SOURCE, VERSION, "account_id").join(asked, F.col("account_id") == F.col("_account"), "left")
+    # Which file a row of silver came from depends on times and files alone, so a row per key and file decides all counts.
+    per_file = rows.groupBy(KEY, SOURCE).agg(F.max(VERSION).alias(VERSION), F.count(F.lit(1)).alias("n"), F.count("_account").alias("asked"))
+    gone = valid_key(KEY) & (F.sum("asked").over(Window.partitionBy(KEY)) > 0)
+    in_silver = rank_versions(per_file.select(KEY, SOURCE, VERSION)) == 1
+    judged = per_file.withColumns({"gone": gone, "in_silver": in_silver})
+    return judged.groupBy(F.col(SOURCE).alias("file_path")).agg(
+        F.sum("n").alias("landed_rows"),
+        F.sum(F.when(F.col("gone"), F.col("n")).otherwise(F.col("asked"))).alias("erased_rows"),
+        F.count_if(F.col("gone") & F.col("in_silver")).alias("erased_silver_rows"),
     )
 
 

@@ -51,6 +51,9 @@ def test_erased_accounts_leave_nothing_behind(spark, scratch):
     report = {tuple(r) for r in removals.erasure_report(landed, asked).collect()}
     assert report == {("f1", 6, 2, 0), ("f2", 2, 1, 0), ("f3", 1, 1, 1)}
 
+    plan = removals.erasure_report(landed, asked)._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+    assert "amount" not in plan and plan.count("Join") == 1  # ids, times and files decide the counts
+
     store = LayerStore(spark, scratch)
     removals.load(store, landed)
     removals.load(store, landed)
