@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.clean import clean
-from ledgerlake.operators.silver import latest_per_key, rebuild_silver
+from ledgerlake.operators.silver import rank_versions, rebuild_silver
 from ledgerlake.plans.tables import LayerStore
 from ledgerlake.plans.warehouse import refresh_gold
 from ledgerlake.plans.withheld import admitted
 from ledgerlake.schema import KEY, SOURCE, VERSION
 from ledgerlake.sources.files import list_files, stage_files
+from ledgerlake.sources.sizing import broadcast_if_small
 
 log = logging.getLogger("ledgerlake.landing")
 
@@ -47,11 +48,13 @@ def run(spark: SparkSession, folder: str, store_root: str, pattern: str = "*.par
     store.write("silver", rebuild_silver(raw))
     refresh_gold(store)
 
-    keyed = clean(raw).select(KEY, VERSION, SOURCE)
-    loaded = keyed.groupBy(SOURCE, KEY).agg(F.max(VERSION)).groupBy(SOURCE).agg(F.count(F.lit(1)).alias("rows_loaded"))
-    in_silver = latest_per_key(keyed).groupBy(SOURCE).agg(F.count(F.lit(1)).alias("silver_rows"))
-    files = spark.createDataFrame([(p, taken is not None) for p, taken in seconds.items()], f"{SOURCE} string, readable boolean")
-    counted = files.join(loaded, SOURCE, "left").join(in_silver, SOURCE, "left")
+    # Files go by their number in path order, which is shorter to shuffle than the path.
+    numbered = [(p, taken is not None, i) for i, (p, taken) in enumerate(seconds.items())]
+    files = spark.createDataFrame(numbered, f"{SOURCE} string, readable boolean, file int")
+    keyed = clean(raw).join(broadcast_if_small(files), SOURCE).groupBy(KEY, "file").agg(F.max(VERSION).alias(VERSION))
+    judged = keyed.withColumn("kept", rank_versions(keyed, batch="file") == 1)
+    counted = judged.groupBy("file").agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_if("kept").alias("silver_rows"))
+    counted = files.join(counted, "file", "left")
     counts = [F.when(F.col("readable"), F.coalesce(c, F.lit(0))).alias(c) for c in ("rows_loaded", "silver_rows")]
     status = F.when(~F.col("readable"), "unreadable").when(F.col("rows_loaded") > 0, "loaded").otherwise("nothing_to_load")
     store.write("load_report", counted.select(F.col(SOURCE).alias("path"), status.alias("status"), *counts))
