@@ -182,6 +182,29 @@ def test_former_versions_in_silver_count_as_one_stored_row(spark, scratch):
     release()
 
 
+def test_a_small_batch_leaves_one_file_of_its_latest_rows(spark, scratch):
+    from ledgerlake.streaming.ingest import merge_ranked, silver_layer
+
+    layer = silver_layer(LayerStore(spark, f"{scratch}/store"))
+    times = {1: None, 2: T("2025-01-02"), 3: T("2025-01-02"), 4: None}
+    rows = [(f"k{k}", "x", t, position, "UPI", 1.0, "D", None, position) for k in range(40) for position, t in times.items()]
+    counts, changed, release = merge_ranked(layer, spark.createDataFrame(rows, DDL + ", _arrival int").repartition(8))
+    assert counts == {1: (40, 40), 2: (40, 40), 3: (40, 0), 4: (40, 0)}
+    layer.commit(changed, 1)
+    release()
+    assert len([n for n in os.listdir(layer.store.version_path(layer.delta, 1)) if n.endswith(".parquet")]) == 1
+    assert [r.mcc_code for r in layer.read().collect()] == [2] * 40
+
+
+def test_small_tables_start_no_python_worker(spark):
+    from ledgerlake.sources.sizing import small_table
+
+    table = small_table(spark, [("a", 1, None), (None, 2, None)], "k string, n int, x double")
+    assert table.schema.simpleString() == "struct<k:string,n:int,x:double>" and table.collect() == [("a", 1, None), (None, 2, None)]
+    assert "LocalRelation" in table._jdf.queryExecution().optimizedPlan().toString()
+    assert small_table(spark, [], table.schema).collect() == []
+
+
 def test_stream_with_compaction_after_every_batch(spark, scratch):
     tree, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
     names = list(FILES)
