@@ -98,6 +98,8 @@ def test_stream_skips_existing_files(spark, scratch):
     _run(spark, tree, store, ckpt, process_existing=False, start_time=start)
     keys = sorted(r.transaction_id for r in read_silver(spark, store).collect())
     assert keys == ["k1", "k5"]
+    # Batches that hold only skipped files store nothing.
+    assert LayerStore(spark, store).versions("silver_delta") == [3]
     # A restart keeps the stored start time, even when asked to backfill.
     _run(spark, tree, store, ckpt, process_existing=True)
     assert sorted(r.transaction_id for r in read_silver(spark, store).collect()) == ["k1", "k5"]
