@@ -14,6 +14,8 @@ log = logging.getLogger("ledgerlake.exposure")
 # Half of the allowed relative and absolute error.
 RELATIVE_ERROR = 0.005
 ABSOLUTE_ERROR = 5e-10
+# Ties that a partition holds on average.
+TIES_PER_PARTITION = 500_000
 
 
 def payment_ties(silver: DataFrame) -> DataFrame:
@@ -22,10 +24,17 @@ def payment_ties(silver: DataFrame) -> DataFrame:
     return named.groupBy("account_id", "counterparty_id").agg(F.count(F.lit(1)).alias("payments"))
 
 
-def _average(ties: DataFrame, values: DataFrame, over: str, by: str) -> DataFrame:
-    """Per ``by``, the average ``density`` of its payments' ``over``."""
+def _grouped(ties: DataFrame, by: str, parts: int) -> DataFrame:
+    """``ties`` kept in ``parts`` partitions, sorted and each with all rows of its ``by``, so that joins on it needn't move them."""
+    kept = ties.repartition(parts, by).sortWithinPartitions(by).persist()
+    kept.count()  # until its rows are there, Spark can't tell how they are partitioned
+    return kept
+
+
+def _average(ties: DataFrame, values: DataFrame, over: str, by: str, parts: int) -> DataFrame:
+    """Per ``by``, the average ``density`` of its payments' ``over``; ``ties`` are grouped by ``over`` in ``parts`` partitions."""
     weighted = F.sum(F.col("payments") * F.col("density")) / F.sum("payments")
-    return ties.join(values.select(over, "density"), over).groupBy(by).agg(weighted.alias("density"))
+    return ties.join(values.select(over, "density").repartition(parts, over), over).groupBy(by).agg(weighted.alias("density"))
 
 
 def watchlist_exposure(store: LayerStore, ties: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -39,11 +48,13 @@ def watchlist_exposure(store: LayerStore, ties: DataFrame, watchlist: DataFrame)
     payments. One step replaces a density by its average over payments, first per counterparty and then
     per account, so later densities stay between the lowest and highest of now. With the weight of later
     steps halving each time, this bounds what they can still change, and the walk ends once that is
-    within the allowed error, after 31 steps at the latest. Every step is a stored table.
+    within the allowed error, after 31 steps at the latest. Every step is a stored table. The ties are
+    moved twice in all, to be grouped by account and by counterparty; a step moves only sums.
     """
     store.write("ties", ties)
-    ties = store.read("ties")
-    accounts = ties.groupBy("account_id").agg(F.sum("payments").alias("payments"))
+    parts = store.written_rows["ties"] // TIES_PER_PARTITION + 2  # Spark would deal a single one out again
+    of_accounts, of_counterparties = (_grouped(store.read("ties"), by, parts) for by in ("account_id", "counterparty_id"))
+    accounts = of_accounts.groupBy("account_id").agg(F.sum("payments").alias("payments"))
     watched = accounts.join(watchlist.select("account_id"), "account_id", "left_semi").select("account_id", F.lit(1.0).alias("watched"))
     size = max(watched.count(), 1)
     start = F.coalesce("watched", F.lit(0.0)) / F.lit(size) / F.col("payments")
@@ -65,9 +76,11 @@ def watchlist_exposure(store: LayerStore, ties: DataFrame, watchlist: DataFrame)
         if not now.reached or settled or min(change * now.most, weight / 2) <= ABSOLUTE_ERROR:
             break
         reached, weight = now.reached, weight / 2
-        shared = _average(ties, walk, "account_id", "counterparty_id")
-        moved = _average(ties, shared, "counterparty_id", "account_id")
+        shared = _average(of_accounts, walk, "account_id", "counterparty_id", parts)
+        moved = _average(of_counterparties, shared, "counterparty_id", "account_id", parts)
         visited = F.col("visited") + weight * F.col("w.density")
         store.write("walk", walk.alias("w").join(moved.alias("m"), "account_id").select("account_id", "payments", "m.density", visited.alias("visited")))
+    of_accounts.unpersist()
+    of_counterparties.unpersist()
     log.info("the walk settled with %g of its weight left", weight)
     return walk.select("account_id", (found * F.col("payments")).alias("exposure"), (found * F.lit(now["all"])).alias("lift"))

@@ -103,6 +103,28 @@ def test_exposure_on_separate_groups_and_chains(spark, scratch):
     assert exposure.watchlist_exposure(LayerStore(spark, f"{scratch}/none"), exposure.payment_ties(table.limit(0)), flagged).collect() == []
 
 
+def test_steps_of_the_walk_move_sums_and_not_ties(spark, scratch, monkeypatch):
+    pairs = [(f"{i}", f"a{i % 7}", f"s{i % 11}") for i in range(60)]
+    table = raw(spark, [row(i, a, T(1), 1.0, other=s) for i, a, s in pairs])
+    plans, average = [], exposure._average
+
+    def noted(*args):
+        result = average(*args)
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    monkeypatch.setattr(exposure, "_average", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more accounts than a broadcast takes
+    try:
+        watched = spark.createDataFrame([("a1",)], "account_id string")
+        same_walk(exposure.watchlist_exposure(LayerStore(spark, scratch), exposure.payment_ties(table), watched).collect(), solve_walk(table.collect(), {"a1"}))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Joins and sums add one exchange for each average taken: that of its sums.
+    assert plans and [plan.count("ENSURE_REQUIREMENTS") for plan in plans] == [1, 2] * (len(plans) // 2)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_exposure_of_stored_tables(spark, data_dir, folder):
     from ledgerlake.operators.risk import account_labels
